@@ -30,13 +30,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(value):
+def norm(value, top: bool = True):
+    if isinstance(value, Row) and top:
+        return tuple(norm(v, False) for v in value)
     if isinstance(value, Row):
-        return tuple(norm(v) for v in value)
+        value = value.asDict()
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return tuple(sorted(((k, norm(v, False)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
+        return tuple(norm(v, False) for v in value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
@@ -49,11 +51,11 @@ def norm(value):
 
 
 def spark_rows(df) -> list[tuple]:
-    return [norm(r) for r in df.collect()]
+    return [tuple(norm(v, False) for v in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return [norm(r) for r in con.execute(sql).fetchall()]
+    return [tuple(norm(v, False) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
