@@ -59,7 +59,7 @@ class LineLayout:
         """The parsed record as a struct of the declared schema, NULL if invalid."""
         line = F.col(line) if isinstance(line, str) else line
         if self.strip_cr:
-            line = F.regexp_replace(line, "\r\\z", "")
+            line = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
         parts = fields(line, self.sep)
         values, ok = [], F.size(parts) == len(self.schema.fields)
         for i, f in enumerate(self.schema.fields):
@@ -72,17 +72,21 @@ class LineLayout:
         return F.when(ok, F.struct(*values))
 
     def parse(self, df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-        """Valid rows only, as ``keep`` columns followed by the declared fields."""
-        return (df.select(*keep, self.record(line_col).alias("_rec"))
-                .where(F.col("_rec").isNotNull())
-                .select(*keep, "_rec.*"))
+        """Valid rows only, as ``keep`` columns followed by the declared fields.
+
+        The record is computed once in a projection and expanded by ``inline``
+        into zero or one rows. A ``where`` on the record would be pushed below
+        the projection by the optimizer, copying the whole parse into the
+        filter and evaluating it twice per line.
+        """
+        tagged = df.select(*keep, self.record(line_col).alias("_rec"))
+        return tagged.select(*keep, F.inline(F.when(F.col("_rec").isNotNull(), F.array("_rec"))))
 
     def split_valid(self, df: DataFrame, line_col: str = "line",
                     keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
         """(valid typed rows, invalid raw rows); every input row lands in exactly one."""
-        tagged = df.withColumn("_rec", self.record(line_col))
-        valid = tagged.where(F.col("_rec").isNotNull()).select(*keep, "_rec.*")
-        invalid = tagged.where(F.col("_rec").isNull()).drop("_rec")
+        valid = self.parse(df, line_col, keep)
+        invalid = df.where(self.record(line_col).isNull())
         return valid, invalid
 
 

@@ -16,7 +16,7 @@ def words(line: Column | str) -> Column:
     are kept.
     """
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)  # removes trailing U+0020 only
     return (F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
 

@@ -67,8 +67,8 @@ def utc_date_of_millis(ms: Column | str) -> Column:
 
 def floor_time(ts: Column | str, seconds: int) -> Column:
     """A timestamp rounded down to a multiple of ``seconds`` since the epoch."""
-    step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step) * step)
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def ratio_half_up(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
