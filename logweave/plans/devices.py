@@ -41,3 +41,6 @@ readings AS (
 
 TYPED_READINGS_SQL = READINGS_CTE + "SELECT line_id, device, device_type, signal, device_date FROM readings"
 TYPE_COUNTS_SQL = READINGS_CTE + "SELECT device_type, count(*) AS reading_count FROM readings GROUP BY device_type"
+STRONG_SIGNAL_COUNTS_SQL = READINGS_CTE + """
+SELECT device_type, count(*) AS reading_count FROM readings WHERE signal > 10 GROUP BY device_type
+"""
