@@ -195,7 +195,8 @@ def row_count_udaf(spark: SparkSession, root: str) -> DataFrame:
           GROUP BY dept_id, pmod(xxhash64(emp_id), {SALT_BUCKETS}))
         GROUP BY dept_id""")
     values = spark.sql("SELECT dept_id, count(salary) AS salary_values FROM employees_for_row_count GROUP BY dept_id")
-    return rows.join(values, "dept_id").select("dept_id", "salary_rows", "salary_values")
+    joined = rows.join(values, rows["dept_id"].eqNullSafe(values["dept_id"]))
+    return joined.select(rows["dept_id"], "salary_rows", "salary_values")
 
 
 ROW_COUNT_SQL = """
