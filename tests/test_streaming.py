@@ -150,3 +150,41 @@ def test_folder_word_counts_count_each_file_once(spark, scratch):
     run_available(swords.folder_word_counts(spark, folder, work))
     got = sorted((r.file_hour.hour, r.word, r.word_count) for r in swords.read_folder_word_counts(spark, work).collect())
     assert got == [(20, "a", 2), (20, "b", 1), (21, "b", 1)]
+
+
+WINDOW_CASES = [
+    ("search_window_counts_stream", "SEARCH_WINDOW_COUNTS_SQL"),
+    ("search_window_top3_stream", "SEARCH_WINDOW_TOP3_SQL"),
+    ("top_products_stream", "TOP_PRODUCTS_SQL"),
+    ("hot_lines_stream", "HOT_LINES_SQL"),
+    ("arrival_word_windows_stream", "ARRIVAL_WINDOW_WORDS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", WINDOW_CASES)
+def test_stream_windows_match_reference(spark, job, sql):
+    from logweave.plans import clicks
+    from logweave.streaming import windows
+    root = data_root("odd")
+    sql_text = getattr(clicks, sql, None) or getattr(words, sql)
+    assert_same_rows(spark_rows(getattr(windows, job)(spark, root)), duck_rows(duck(root), sql_text))
+
+
+def test_window_counts_across_batches_and_restart(spark, scratch):
+    from pyspark.sql import types as T
+    from logweave.streaming.windows import run_windowed_counts
+    feed, work = scratch + "/feed", scratch + "/work"
+    base = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
+    rows = lambda start, secs: [{"line_id": start + i, "arrival_ts": base + dt.timedelta(seconds=s), "line": "k"}
+                                for i, s in enumerate(secs)]
+    write_part(feed, "text_lines", 1, rows(0, [8, 9]), LINES)
+    write_part(feed, "text_lines", 2, rows(10, [10, 11]), LINES)
+
+    def run():
+        lines = stream_table(spark, feed, "text_lines", 1).select("arrival_ts", "line")
+        return run_windowed_counts(spark, lines, "arrival_ts", "6 seconds", "4 seconds",
+                                   {"line": T.StringType()}, "n", work, "1 minute")
+    run()
+    write_part(feed, "text_lines", 3, rows(20, [12]), LINES)
+    got = {r.window_start.second: r.n for r in run().collect()}
+    assert got == {4: 2, 8: 5, 12: 1}
