@@ -55,6 +55,12 @@ class LineLayout:
             ok = is_null | ok
         return value.cast(dtype).alias(name), ok
 
+    @classmethod
+    def from_ddl(cls, sep: str, ddl: str, **rules) -> "LineLayout":
+        """A layout for a schema given at run time as 'name type, ...' (bigint, double,
+        string, date or timestamp); ``rules`` are the other layout fields."""
+        return cls(sep=sep, schema=_schema(ddl), **rules)
+
     def record(self, line: Column | str) -> Column:
         """The parsed record as a struct of the declared schema, NULL if invalid."""
         line = F.col(line) if isinstance(line, str) else line

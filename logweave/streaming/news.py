@@ -137,3 +137,65 @@ def message_totals_stream(spark: SparkSession, root: str, work: str | None = Non
     counts = stream_table(spark, root, "news_messages").groupBy("value").agg(F.count(F.lit(1)).alias("msg_count"))
     run_available(_start(counts, "news_message_totals", f"{work}/checkpoint", "update", batch_log(f"{work}/out")))
     return latest_by_key(spark, f"{work}/out", MESSAGE_TOTALS_SCHEMA, ["value"])
+
+
+# ------------------------------------------- per-batch metrics, live form
+
+def _batch_window(df: DataFrame) -> DataFrame:
+    return df.withColumn("_b", F.window("arrival_ts", f"{BATCH_SECONDS} seconds"))
+
+
+def batch_metric_stream(messages: DataFrame, metric: str, late: str = "1 minute") -> DataFrame:
+    """One per-batch topic metric as a streaming aggregation on five-second arrival batches.
+
+    ``metric`` is one of page_pv, page_uv, registrations, section_pv or
+    messages. Visitors are counted by deduplicating (batch, date, page,
+    reader) first and counting the survivors, so no per-group set is kept.
+    """
+    if metric == "messages":
+        counts = _batch_window(messages.withWatermark("arrival_ts", late)).groupBy("_b") \
+            .agg(F.count(F.lit(1)).alias("msg_count"))
+        return counts.select(F.col("_b.start").alias("batch_start"), "msg_count")
+    events = _batch_window(parse_messages(messages).withWatermark("arrival_ts", late))
+    views = events.where(F.col("action") == "view")
+    if metric == "page_pv":
+        keys, out, src = ["cdate", "pageid"], "pv_count", views
+    elif metric == "section_pv":
+        keys, out, src = ["cdate", "section"], "se_count", views
+    elif metric == "registrations":
+        keys, out, src = ["cdate"], "registrations", events.where(F.col("action") == "register")
+    elif metric == "page_uv":
+        keys, out = ["cdate", "pageid"], "uv_count"
+        src = views.dropDuplicates(["_b", "cdate", "pageid", "userid"])
+    else:
+        raise ValueError(f"unknown metric {metric}")
+    counts = src.groupBy("_b", *keys).agg(F.count(F.lit(1)).alias(out))
+    return counts.select(F.col("_b.start").alias("batch_start"), *keys, out)
+
+
+BATCH_METRIC_SCHEMAS = {
+    "page_pv": ("cdate date, pageid bigint, pv_count bigint", ["cdate", "pageid"]),
+    "page_uv": ("cdate date, pageid bigint, uv_count bigint", ["cdate", "pageid"]),
+    "section_pv": ("cdate date, section string, se_count bigint", ["cdate", "section"]),
+    "registrations": ("cdate date, registrations bigint", ["cdate"]),
+    "messages": ("msg_count bigint", []),
+}
+
+
+def run_batch_metric(spark: SparkSession, messages: DataFrame, metric: str, work: str,
+                     available_now: bool = True, processing_time: str = "5 seconds") -> DataFrame:
+    """Run one per-batch metric stream into a batch log and return each batch's final values."""
+    query = _start(batch_metric_stream(messages, metric), f"news_{metric}_per_batch", f"{work}/checkpoint",
+                   "update", batch_log(f"{work}/out"), available_now, processing_time)
+    if available_now:
+        run_available(query)
+    ddl, keys = BATCH_METRIC_SCHEMAS[metric]
+    fields = [T.StructField("batch_start", T.TimestampType())] + [
+        T.StructField(name, {"date": T.DateType(), "bigint": T.LongType(), "string": T.StringType()}[kind])
+        for name, kind in (item.split() for item in ddl.split(", "))]
+    return latest_by_key(spark, f"{work}/out", T.StructType(fields), ["batch_start", *keys])
+
+
+def news_batch_metric_stream(spark: SparkSession, root: str, metric: str, work: str | None = None) -> DataFrame:
+    work = work or run_folder(spark, f"news-{metric}-per-batch")
+    return run_batch_metric(spark, stream_table(spark, root, "news_messages"), metric, work)

@@ -188,3 +188,24 @@ def test_window_counts_across_batches_and_restart(spark, scratch):
     write_part(feed, "text_lines", 3, rows(20, [12]), LINES)
     got = {r.window_start.second: r.n for r in run().collect()}
     assert got == {4: 2, 8: 5, 12: 1}
+
+
+@pytest.mark.parametrize("metric,sql", [("page_pv", "BATCH_PAGE_PV_SQL"), ("page_uv", "BATCH_PAGE_UV_SQL"),
+                                        ("section_pv", "BATCH_SECTION_PV_SQL"),
+                                        ("registrations", "BATCH_REGISTRATIONS_SQL"),
+                                        ("messages", "BATCH_MESSAGE_COUNT_SQL")])
+def test_live_batch_metrics_match_reference(spark, metric, sql):
+    root = data_root("odd")
+    got = snews.news_batch_metric_stream(spark, root, metric)
+    assert_same_rows(spark_rows(got), duck_rows(duck(root), getattr(news, sql)))
+
+
+def test_uv_per_batch_fixture(spark, scratch):
+    feed = scratch + "/feed"
+    # made-up messages: users 9582, 9582, 9583, 9584, 9585 on one page in one batch
+    values = [f"2024-03-01 1709251244262 {u} 264 local view" for u in (9582, 9582, 9583, 9584, 9585)]
+    rows = [{"msg_id": i, "topic": "news-access", "kpartition": 0, "koffset": i,
+             "arrival_ts": T0 + dt.timedelta(milliseconds=100 * i), "value": v} for i, v in enumerate(values)]
+    write_part(feed, "news_messages", 1, rows, MESSAGES)
+    got = snews.news_batch_metric_stream(spark, feed, "page_uv", work=scratch + "/work").collect()
+    assert [(r.pageid, r.uv_count) for r in got] == [(264, 4)]

@@ -71,3 +71,13 @@ def test_blacklist_keeps_false_flags(spark):
     listed = spark.createDataFrame([("ben", True), ("leo", False)], "name string, flag boolean")
     got = sorted(r.name for r in visits.allowed_visits(visits.parse_visits(lines), listed).collect())
     assert got == ["amy", "leo"]
+
+
+def test_layout_from_runtime_schema(spark):
+    from logweave.functions.layouts import LineLayout
+    # made-up person lines: name and a padded age
+    layout = LineLayout.from_ddl(",", "name string, age bigint", trim=("age",), non_empty=("name",))
+    df = spark.createDataFrame([("Michael, 29",), ("Andy, 30",), ("Justin,19",), (",5",), ("Bad, x",), ("A,1,2",)],
+                               "line string")
+    got = sorted(tuple(r) for r in layout.parse(df).collect())
+    assert got == [("Andy", 30), ("Justin", 19), ("Michael", 29)]
