@@ -94,3 +94,27 @@ def arrival_word_windows_stream(spark: SparkSession, root: str, work: str | None
     tokens = exploded_words(stream_table(spark, root, "text_lines"), keep=("arrival_ts",))
     return run_windowed_counts(spark, tokens, "arrival_ts", "10 minutes", "5 minutes",
                                {"word": T.StringType()}, "word_count", work, late)
+
+
+def windowed_rows(events: DataFrame, ts: str, length: str, slide: str) -> DataFrame:
+    """Every row repeated once per sliding window holding it, tagged with the window (stateless)."""
+    w = F.window(ts, length, slide)
+    return events.withColumn("_w", w).select("*", F.col("_w.start").alias("window_start"),
+                                              F.col("_w.end").alias("window_end")).drop("_w")
+
+
+def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str, late: str) -> dict[str, DataFrame]:
+    """The usual window forms of one stream, each a streaming DataFrame.
+
+    rows: the rows with their windows; count: rows per window; total: the
+    sum of ``value`` per window; by_value: rows per (window, value).
+    """
+    marked = events.withWatermark(ts, late)
+    per_window = marked.groupBy(F.window(ts, length, slide).alias("_w"))
+    start_end = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
+    return {
+        "rows": windowed_rows(events, ts, length, slide),
+        "count": per_window.agg(F.count(F.lit(1)).alias("row_count")).select(*start_end, "row_count"),
+        "total": per_window.agg(F.sum(value).alias("total")).select(*start_end, "total"),
+        "by_value": windowed_counts(events, ts, length, slide, [value], "value_count", late),
+    }

@@ -209,3 +209,28 @@ def test_uv_per_batch_fixture(spark, scratch):
     write_part(feed, "news_messages", 1, rows, MESSAGES)
     got = snews.news_batch_metric_stream(spark, feed, "page_uv", work=scratch + "/work").collect()
     assert [(r.pageid, r.uv_count) for r in got] == [(264, 4)]
+
+
+def test_window_forms_agree_with_batch_windows(spark, scratch):
+    from pyspark.sql import functions as F
+    from logweave.streaming.windows import window_forms
+    feed = scratch + "/feed"
+    base = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [{"line_id": i, "arrival_ts": base + dt.timedelta(seconds=s), "line": w}
+            for i, (s, w) in enumerate([(8, "a"), (9, "b"), (10, "a"), (11, "a")])]
+    write_part(feed, "text_lines", 1, rows, LINES)
+    events = stream_table(spark, feed, "text_lines").withColumn("n", F.length("line"))
+    forms = window_forms(events, "arrival_ts", "6 seconds", "4 seconds", "line", "1 minute")
+    forms["total"] = window_forms(events, "arrival_ts", "6 seconds", "4 seconds", "n", "1 minute")["total"]
+    results = {}
+    for name, df in forms.items():
+        mode = "append" if name == "rows" else "complete"
+        q = (df.writeStream.outputMode(mode).format("memory").queryName(f"forms_{name}")
+             .option("checkpointLocation", f"{scratch}/cp_{name}").trigger(availableNow=True).start())
+        run_available(q)
+        results[name] = spark.table(f"forms_{name}").collect()
+    assert len(results["rows"]) == 6
+    assert {r.window_start.second: r.row_count for r in results["count"]} == {4: 2, 8: 4}
+    assert {r.window_start.second: r.total for r in results["total"]} == {4: 2, 8: 4}
+    assert {(r.window_start.second, r.line): r.value_count for r in results["by_value"]} == \
+        {(4, "a"): 1, (4, "b"): 1, (8, "a"): 3, (8, "b"): 1}
