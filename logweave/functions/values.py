@@ -33,9 +33,14 @@ def date_value(text: Column | str) -> Column:
 
 
 def decimal_value(text: Column | str) -> Column:
-    """A finite decimal number (digits with an optional point), as a double."""
+    """A finite decimal number (digits with an optional point), as a double.
+
+    Digit strings too long for a double would cast to infinity; they are rejected.
+    """
     text = _col(text)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    finite = (value != F.lit(float("inf"))) & (value != F.lit(float("-inf")))
+    return F.when(text.rlike(DECIMAL_TEXT) & finite, value)
 
 
 def utc_datetime_value(text: Column | str, allow_t: bool = False) -> Column:

@@ -36,6 +36,7 @@ readings AS (
          CAST(try_strptime(p[4], '%Y-%m-%d') AS DATE) AS device_date
   FROM parts
   WHERE len(p) = 4 AND regexp_full_match(trim(p[3], ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+    AND isfinite(TRY_CAST(trim(p[3], ' ') AS DOUBLE))
     AND regexp_full_match(p[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(p[4], '%Y-%m-%d') IS NOT NULL)
 """
 

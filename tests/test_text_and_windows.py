@@ -81,3 +81,15 @@ def test_layout_from_runtime_schema(spark):
                                "line string")
     got = sorted(tuple(r) for r in layout.parse(df).collect())
     assert got == [("Andy", 30), ("Justin", 19), ("Michael", 29)]
+
+
+def test_device_signal_must_be_finite(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 3, 1)
+    # made-up readings: padded, empty, n/a, overflowing and impossible-date signals
+    lines = [(1, t, "dv-1,camera, 12.5 ,2024-03-01"), (2, t, "dv-1,camera,,2024-03-01"),
+             (3, t, "dv-1,camera,n/a,2024-03-01"), (4, t, "dv-1,camera," + "9" * 400 + ",2024-03-01"),
+             (5, t, "dv-1,camera,3,2024-02-30"), (6, t, "dv-1,camera,.5,2024-03-02")]
+    df = spark.createDataFrame(lines, "line_id long, arrival_ts timestamp, line string")
+    got = sorted((r.line_id, r.signal) for r in devices.typed_readings(df).collect())
+    assert got == [(1, 12.5), (6, 0.5)]
