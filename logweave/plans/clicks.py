@@ -30,6 +30,7 @@ def keyword_window_counts(lines: DataFrame, length: str = "6 seconds", slide: st
 
 
 def hot_search_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per keyword in every 6 s / 4 s arrival window (no ranking)."""
     return keyword_window_counts(read_table(spark, root, "search_lines"))
 
 
@@ -39,6 +40,7 @@ def top_keywords(lines: DataFrame, length: str = "6 seconds", slide: str = "4 se
 
 
 def hot_search_window_top3(spark: SparkSession, root: str) -> DataFrame:
+    """The three most searched keywords per 6 s / 4 s arrival window."""
     return top_keywords(read_table(spark, root, "search_lines"))
 
 
@@ -51,6 +53,7 @@ def top_products(lines: DataFrame, length: str = "60 seconds", slide: str = "10
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The three most clicked products per category in every 1 min / 10 s arrival window."""
     return top_products(read_table(spark, root, "product_hits"))
 
 

@@ -27,6 +27,7 @@ def event_word_counts(lines: DataFrame, length: str = "10 minutes", slide: str =
 
 
 def event_window_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid timed words per 10 min / 5 min event-time window, however late they arrived."""
     return event_word_counts(read_table(spark, root, "timed_words"))
 
 
@@ -39,6 +40,7 @@ def normalized_times(lines: DataFrame) -> DataFrame:
 
 
 def normalize_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """Event times accepted with a space or 'T' separator, restated as ISO-8601 UTC text."""
     return normalized_times(read_table(spark, root, "timed_words"))
 
 

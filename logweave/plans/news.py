@@ -109,26 +109,32 @@ def bounces(log: DataFrame, day: dt.date) -> DataFrame:
 
 
 def news_daily_page_pv(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Views per page on one log date, most viewed first."""
     return page_pv(read_table(spark, root, "news_log"), _day(day))
 
 
 def news_daily_page_user_views(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Views per page and reader on one date with the reader dropped (rows may repeat)."""
     return page_user_views(read_table(spark, root, "news_log"), _day(day))
 
 
 def news_daily_page_uv(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Distinct visitors per page on one date, anonymous views counting as one visitor."""
     return page_uv(read_table(spark, root, "news_log"), _day(day))
 
 
 def news_daily_section_rank(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Views per section on one date, most viewed first."""
     return section_rank(read_table(spark, root, "news_log"), _day(day))
 
 
 def news_daily_register_rate(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Registrations per anonymous view on one date, rounded half up to two places."""
     return register_rate(read_table(spark, root, "news_log"), _day(day))
 
 
 def news_daily_bounces(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Views on one date and the number of readers who viewed exactly once."""
     return bounces(read_table(spark, root, "news_log"), _day(day))
 
 
@@ -213,6 +219,7 @@ def _to_long(df: DataFrame, metric: str, day: dt.date) -> DataFrame:
 
 def news_daily_metrics_export(spark: SparkSession, root: str, day: dt.date | str | None = None,
                               url: str | None = None) -> DataFrame:
+    """Write one date's page views, page visitors, section views and registration rate to four database tables."""
     return export_daily_metrics(spark, read_table(spark, root, "news_log"), _day(day), jdbc.connection(spark, url))
 
 
@@ -280,6 +287,7 @@ def approx_page_uv(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_daily_page_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per (date, page) over the whole log, within a few percent."""
     return approx_page_uv(read_table(spark, root, "news_log"))
 
 
@@ -312,6 +320,7 @@ def section_day_grid(log: DataFrame, max_sections: int = 10_000) -> DataFrame:
 
 
 def news_section_day_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Views for every (log date, section) pair, zero where none happened."""
     return section_day_grid(read_table(spark, root, "news_log"))
 
 
@@ -395,18 +404,22 @@ def _topic_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_stream_page_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct readers per (five-second arrival batch, date, page) of the topic."""
     return batch_page_uv(_topic_events(spark, root))
 
 
 def news_stream_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations per (five-second arrival batch, date) of the topic."""
     return batch_registrations(_topic_events(spark, root))
 
 
 def news_stream_section_pv(spark: SparkSession, root: str) -> DataFrame:
+    """Views per (five-second arrival batch, date, section) of the topic."""
     return batch_section_pv(_topic_events(spark, root))
 
 
 def news_stream_bounces(spark: SparkSession, root: str) -> DataFrame:
+    """Readers per five-second arrival batch whose only view of a date in the batch is one message."""
     return batch_bounces(_topic_events(spark, root))
 
 
@@ -416,6 +429,7 @@ def batch_message_count(messages: DataFrame) -> DataFrame:
 
 
 def news_batch_message_count(spark: SparkSession, root: str) -> DataFrame:
+    """Messages received per five-second arrival batch of the topic."""
     return batch_message_count(read_table(spark, root, "news_messages"))
 
 
@@ -425,6 +439,7 @@ def message_totals(messages: DataFrame) -> DataFrame:
 
 
 def news_message_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per distinct value on the captured topic, valid or not."""
     return message_totals(read_table(spark, root, "news_messages"))
 
 
@@ -441,6 +456,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def news_message_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The first delivery of every distinct message value (earliest arrival, then smallest id)."""
     return first_deliveries(read_table(spark, root, "news_messages"))
 
 

@@ -257,6 +257,7 @@ FIRST_EMPLOYEES_SQL = "SELECT emp_id, name FROM employees ORDER BY emp_id LIMIT
 # ------------------------------------------------------- row functions
 
 def employees_older_than(spark: SparkSession, root: str, min_age: int = 21) -> DataFrame:
+    """Employees older than ``min_age`` (unknown ages excluded)."""
     return _emp(spark, root).where(F.col("age") > min_age).select("emp_id", "name", "age")
 
 
@@ -264,6 +265,7 @@ OLDER_THAN_SQL = "SELECT emp_id, name, age FROM employees WHERE age > 21"
 
 
 def employees_age_between(spark: SparkSession, root: str, lo: int = 13, hi: int = 19) -> DataFrame:
+    """Employees aged ``lo`` to ``hi`` inclusive, labelled 'Name: <name>'."""
     return (_emp(spark, root).where(F.col("age").between(lo, hi))
             .select("emp_id", F.concat(F.lit("Name: "), F.col("name")).alias("label")))
 
@@ -272,6 +274,7 @@ AGE_BETWEEN_SQL = "SELECT emp_id, 'Name: ' || name AS label FROM employees WHERE
 
 
 def employee_age_next_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's age plus one (NULL stays NULL)."""
     return _emp(spark, root).select("emp_id", "name", (F.col("age") + 1).alias("age_next"))
 
 
@@ -326,14 +329,17 @@ NAME_UPPER_SQL = "SELECT emp_id, upper(name) AS name_upper FROM employees"
 # -------------------------------------------------------- sampling
 
 def employees_sample_exact(spark: SparkSession, root: str, n: int = 100, seed: int = 7) -> DataFrame:
+    """Exactly ``n`` random employees without replacement, reproducible from ``seed``."""
     return exact_sample(_emp(spark, root).select("emp_id", "name"), n, seed)
 
 
 def employees_random_split(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    """Every employee assigned to part 0, 1 or 2 with weights 2:5:1, reproducible from ``seed``."""
     return assign_parts(_emp(spark, root).select("emp_id"), [2.0, 5.0, 1.0], seed)
 
 
 def employees_with_random(spark: SparkSession, root: str, seed: int = 13) -> DataFrame:
+    """Every employee with an independent uniform number in [0, 1)."""
     return with_uniform(_emp(spark, root).select("emp_id"), seed)
 
 

@@ -61,6 +61,7 @@ def search_window_counts_stream(spark: SparkSession, root: str, work: str | None
 
 
 def search_window_top3_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The three most searched keywords per 6 s / 4 s arrival window, counted by a stream."""
     counts = search_window_counts_stream(spark, root, work)
     return window_top_n(counts, ["window_start"], "search_count", "keyword", 3) \
         .select("window_start", "window_end", "keyword", "search_count", "rank_no")
