@@ -18,7 +18,7 @@ from logweave.operators.joins import inner_keep_both, lookup, maybe_broadcast, n
 from logweave.operators.ranking import top_k, top_n_per_group, with_position
 from logweave.operators.sampling import assign_parts, exact_sample, with_uniform
 from logweave.session import run_folder
-from logweave.sources import jdbc
+from logweave.sources import files, jdbc
 from logweave.tables import read_table
 
 SALT_BUCKETS = 64
@@ -395,12 +395,9 @@ EMPLOYEE_COLUMNS_SQL = "SELECT emp_id, name, dept_id FROM employees"
 def employees_partitioned_merge_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Employees under kind=emp, then departments appended under kind=dept; read with merged schema."""
     folder = out or run_folder(spark, "merged-kinds")
-    (_emp(spark, root).select("emp_id", "name", "salary", F.lit("emp").alias("kind"))
-     .write.partitionBy("kind").parquet(folder))
-    (_dept(spark, root).select("dept_id", "dept_name", F.lit("dept").alias("kind"))
-     .write.mode("append").partitionBy("kind").parquet(folder))
-    return (spark.read.option("mergeSchema", "true").parquet(folder)
-            .select("emp_id", "name", "salary", "dept_id", "dept_name", "kind"))
+    files.write_partition(_emp(spark, root).select("emp_id", "name", "salary"), folder, "kind", "emp")
+    files.write_partition(_dept(spark, root).select("dept_id", "dept_name"), folder, "kind", "dept", mode="append")
+    return files.read_merged(spark, folder).select("emp_id", "name", "salary", "dept_id", "dept_name", "kind")
 
 
 MERGED_KINDS_SQL = """
