@@ -29,7 +29,15 @@ def kafka_messages(spark: SparkSession, servers: str, topics: str | None = None,
               .option("startingOffsets", starting_offsets))
     for key, value in {**chosen, **(options or {})}.items():
         reader = reader.option(key, value)
-    return reader.load().select(
+    return decode_kafka(reader.load())
+
+
+def decode_kafka(records: DataFrame) -> DataFrame:
+    """Kafka source records (binary value, partition, offset, broker timestamp) as topic message rows.
+
+    The value is decoded as UTF-8 text; a record without a value gives NULL.
+    """
+    return records.select(
         "topic", F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"),
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 

@@ -234,3 +234,41 @@ def test_window_forms_agree_with_batch_windows(spark, scratch):
     assert {r.window_start.second: r.total for r in results["total"]} == {4: 2, 8: 4}
     assert {(r.window_start.second, r.line): r.value_count for r in results["by_value"]} == \
         {(4, "a"): 1, (4, "b"): 1, (8, "a"): 3, (8, "b"): 1}
+
+
+def test_kafka_records_decode_to_topic_rows(spark):
+    from logweave.sources.streams import decode_kafka
+    # made-up Kafka-shaped records
+    records = spark.createDataFrame(
+        [(None, bytearray("2024-03-01 1 7 100 sport view".encode()), "news-access", 3, 41, T0),
+         (None, None, "news-access", 3, 42, T0), (None, bytearray("héllo".encode()), "news-access", 0, 7, T0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = [tuple(r) for r in decode_kafka(records).orderBy("koffset").collect()]
+    assert [(g[1], g[2], g[4]) for g in got] == [(0, 7, "héllo"), (3, 41, "2024-03-01 1 7 100 sport view"),
+                                                 (3, 42, None)]
+    decoded = decode_kafka(records)
+    parsed = news.parse_messages(decoded.withColumn("msg_id", decoded["koffset"]))
+    assert parsed.count() == 1
+
+
+def test_database_snapshot_history_mode(spark, scratch):
+    from pyspark.sql import functions as F
+    from logweave.sources import jdbc
+    feed = scratch + "/feed"
+    write_part(feed, "text_lines", 1, text_rows(0, ["a b"]), LINES)
+    conn = jdbc.connection(spark)
+    query = (swords.word_totals(stream_table(spark, feed, "text_lines", 1)).writeStream.outputMode("complete")
+             .option("checkpointLocation", scratch + "/cp")
+             .foreachBatch(swords.snapshot_to_database(conn, "word_history", history=True))
+             .trigger(availableNow=True).start())
+    run_available(query)
+    write_part(feed, "text_lines", 2, text_rows(10, ["a"]), LINES)
+    query = (swords.word_totals(stream_table(spark, feed, "text_lines", 1)).writeStream.outputMode("complete")
+             .option("checkpointLocation", scratch + "/cp")
+             .foreachBatch(swords.snapshot_to_database(conn, "word_history", history=True))
+             .trigger(availableNow=True).start())
+    run_available(query)
+    rows = jdbc.read_table(spark, conn, "word_history")
+    latest = rows.groupBy("word").agg(F.max_by("word_count", "batch_id").alias("n"))
+    assert {r.word: r.n for r in latest.collect()} == {"a": 2, "b": 1}
+    assert rows.select("batch_id").distinct().count() == 2
