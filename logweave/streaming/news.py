@@ -90,11 +90,23 @@ def page_pv_per_batch(messages: DataFrame, late: str = "1 minute") -> DataFrame:
     return counts.select(F.col("_b.start").alias("batch_start"), "cdate", "pageid", "pv_count")
 
 
+def start_page_pv_per_batch(messages: DataFrame, work: str, emit: str = "update", late: str = "1 minute",
+                            available_now: bool = True, processing_time: str = "5 seconds"):
+    """Start the per-batch page-view stream writing to ``work/out``.
+
+    ``emit='append'`` writes each batch's counts exactly once, after arrivals
+    have moved ``late`` past the batch (the form for a live topic);
+    ``emit='update'`` writes changed counts every micro-batch, so a bounded
+    replay also yields its last batches, which no later arrival would close.
+    """
+    return _start(page_pv_per_batch(messages, late), "news_page_pv", f"{work}/checkpoint", emit,
+                  batch_log(f"{work}/out"), available_now, processing_time)
+
+
 def news_stream_page_pv(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the per-batch page-view stream over the topic and return each batch's counts."""
     work = work or run_folder(spark, "news-page-pv")
-    counts = page_pv_per_batch(stream_table(spark, root, "news_messages"))
-    run_available(_start(counts, "news_page_pv", f"{work}/checkpoint", "update", batch_log(f"{work}/out")))
+    run_available(start_page_pv_per_batch(stream_table(spark, root, "news_messages"), work))
     return latest_by_key(spark, f"{work}/out", PAGE_PV_SCHEMA, ["batch_start", "cdate", "pageid"])
 
 

@@ -272,3 +272,19 @@ def test_database_snapshot_history_mode(spark, scratch):
     latest = rows.groupBy("word").agg(F.max_by("word_count", "batch_id").alias("n"))
     assert {r.word: r.n for r in latest.collect()} == {"a": 2, "b": 1}
     assert rows.select("batch_id").distinct().count() == 2
+
+
+def test_page_pv_append_mode_emits_closed_batches_once(spark, scratch):
+    from logweave.streaming.sinks import read_batch_log
+    feed, work = scratch + "/feed", scratch + "/work"
+    view = "2024-03-01 1709251244262 7 100 sport view"
+    early = [{"msg_id": i, "topic": "news-access", "kpartition": 0, "koffset": i,
+              "arrival_ts": T0 + dt.timedelta(seconds=i), "value": view} for i in range(3)]
+    late = [{"msg_id": 10, "topic": "news-access", "kpartition": 0, "koffset": 10,
+             "arrival_ts": T0 + dt.timedelta(minutes=10), "value": view}]
+    write_part(feed, "news_messages", 1, early, MESSAGES)
+    write_part(feed, "news_messages", 2, late, MESSAGES)
+    run_available(snews.start_page_pv_per_batch(stream_table(spark, feed, "news_messages", 1), work, emit="append"))
+    rows = read_batch_log(spark, work + "/out", snews.PAGE_PV_SCHEMA).collect()
+    # the first batch [0 s, 5 s) is closed by the later arrival and written once; the last stays open
+    assert [(r.batch_start, r.pv_count) for r in rows] == [(T0.replace(tzinfo=None), 3)]
