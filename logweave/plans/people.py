@@ -352,21 +352,22 @@ def partition_tagged_rows(spark: SparkSession, root: str, partitions: int = 4) -
 
 
 def partitionwise_user_code(spark: SparkSession, root: str) -> DataFrame:
-    """User code over each partition: a department lookup from a shipped map and a per-partition counter.
+    """User code over each partition: a department lookup from a broadcast map and a per-partition counter.
 
-    The department map is a proven-small dimension shipped with the task
-    closure; the counter restarts in every partition.
+    The department map is a proven-small dimension sent once per executor as
+    a broadcast variable; the counter restarts in every partition.
     """
     depts = _dept(spark, root)
     if depts.limit(100_001).count() > 100_000:
-        raise ValueError("department map too large to ship with tasks")
-    names = {r.dept_id: r.dept_name for r in depts.collect()}
+        raise ValueError("department map too large to broadcast")
+    names = spark.sparkContext.broadcast({r.dept_id: r.dept_name for r in depts.collect()})
 
     def per_partition(batches):
         seen = 0
+        lookup_names = names.value
         for pdf in batches:
             out = pdf[["emp_id", "dept_id"]].copy()
-            out["dept_name"] = pdf["dept_id"].map(names)
+            out["dept_name"] = pdf["dept_id"].map(lookup_names)
             out["partition_row"] = range(seen + 1, seen + 1 + len(pdf))
             seen += len(pdf)
             yield out
@@ -429,8 +430,8 @@ def employees_database_roundtrip(spark: SparkSession, root: str, url: str | None
     jdbc.write_table(rows, conn, table, mode="error")
     bounds = rows.agg(F.min("emp_id").alias("lo"), F.max("emp_id").alias("hi")).first()
     lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (0, 0)
-    back = jdbc.read_table(spark, conn, table, split_column="EMP_ID", lower=lo, upper=hi + 1, partitions=partitions)
-    return back.select(F.col("EMP_ID").alias("emp_id"), F.col("NAME").alias("name"), F.col("AGE").alias("age"))
+    back = jdbc.read_table(spark, conn, table, split_column="emp_id", lower=lo, upper=hi + 1, partitions=partitions)
+    return back.select(F.col("emp_id"), F.col("name"), F.col("age"))
 
 
 DATABASE_ROUNDTRIP_SQL = "SELECT emp_id, name, age FROM employees"
