@@ -211,3 +211,27 @@ def run_batch_metric(spark: SparkSession, messages: DataFrame, metric: str, work
 def news_batch_metric_stream(spark: SparkSession, root: str, metric: str, work: str | None = None) -> DataFrame:
     work = work or run_folder(spark, f"news-{metric}-per-batch")
     return run_batch_metric(spark, stream_table(spark, root, "news_messages"), metric, work)
+
+
+BOUNCES_SCHEMA = T.StructType([T.StructField("batch_start", T.TimestampType()),
+                               T.StructField("bounces", T.LongType())])
+
+
+def bounces_per_batch_stream(messages: DataFrame, late: str = "1 minute") -> DataFrame:
+    """Streaming readers per five-second arrival batch with exactly one view of a date in it.
+
+    Two chained aggregations: views per (batch, date, reader), then readers
+    with one view per batch. Chained streaming aggregations run in append
+    mode: each batch is emitted once, after arrivals have moved ``late`` past it.
+    """
+    views = _batch_window(parse_messages(messages).withWatermark("arrival_ts", late)) \
+        .where(F.col("action") == "view")
+    per_reader = views.groupBy("_b", "cdate", "userid").agg(F.count(F.lit(1)).alias("n"))
+    per_batch = per_reader.groupBy("_b").agg(F.count_if(F.col("n") == 1).alias("bounces"))
+    return per_batch.select(F.col("_b.start").alias("batch_start"), "bounces")
+
+
+def start_bounces_per_batch(messages: DataFrame, work: str, late: str = "1 minute", available_now: bool = True,
+                            processing_time: str = "5 seconds"):
+    return _start(bounces_per_batch_stream(messages, late), "news_bounces", f"{work}/checkpoint", "append",
+                  batch_log(f"{work}/out"), available_now, processing_time)

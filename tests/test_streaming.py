@@ -288,3 +288,20 @@ def test_page_pv_append_mode_emits_closed_batches_once(spark, scratch):
     rows = read_batch_log(spark, work + "/out", snews.PAGE_PV_SCHEMA).collect()
     # the first batch [0 s, 5 s) is closed by the later arrival and written once; the last stays open
     assert [(r.batch_start, r.pv_count) for r in rows] == [(T0.replace(tzinfo=None), 3)]
+
+
+def test_bounces_stream_emits_closed_batches(spark, scratch):
+    from logweave.streaming.sinks import read_batch_log
+    feed, work = scratch + "/feed", scratch + "/work"
+    # made-up messages: reader 7 views twice, reader 8 and the anonymous reader once each, all in one batch
+    values = ["2024-03-01 1 7 100 sport view", "2024-03-01 2 7 101 sport view", "2024-03-01 3 8 100 sport view",
+              "2024-03-01 4 null 100 sport view", "2024-03-01 5 null null null register"]
+    first = [{"msg_id": i, "topic": "news-access", "kpartition": 0, "koffset": i,
+              "arrival_ts": T0 + dt.timedelta(milliseconds=500 * i), "value": v} for i, v in enumerate(values)]
+    closer = [{"msg_id": 99, "topic": "news-access", "kpartition": 0, "koffset": 99,
+               "arrival_ts": T0 + dt.timedelta(minutes=10), "value": values[0]}]
+    write_part(feed, "news_messages", 1, first, MESSAGES)
+    write_part(feed, "news_messages", 2, closer, MESSAGES)
+    run_available(snews.start_bounces_per_batch(stream_table(spark, feed, "news_messages", 1), work))
+    rows = read_batch_log(spark, work + "/out", snews.BOUNCES_SCHEMA).collect()
+    assert [(r.batch_start, r.bounces) for r in rows] == [(T0.replace(tzinfo=None), 2)]
