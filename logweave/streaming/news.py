@@ -64,6 +64,17 @@ def read_ingested(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{work}/events").select(*EVENT_COLUMNS)
 
 
+def compact_ingested(spark: SparkSession, work: str, out: str) -> DataFrame:
+    """Rewrite the ingested events as one table partitioned by cdate only.
+
+    A long-running ingest leaves one folder per (cdate, batch); the rewrite is
+    rebalanced on cdate, so a busy day is split over several files and quiet
+    days are merged. Returns the compacted table.
+    """
+    read_ingested(spark, work).hint("rebalance", "cdate").write.partitionBy("cdate").parquet(out)
+    return spark.read.parquet(out).select(*EVENT_COLUMNS)
+
+
 def news_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Ingest the topic into a typed, cdate-partitioned table with a quarantine; return the table."""
     work = work or run_folder(spark, "news-ingest")

@@ -125,6 +125,8 @@ def test_page_totals_and_ingest_resume_without_double_counting(spark, scratch):
     assert totals == {(100,): 3, (200,): 1}
     ingested = snews.read_ingested(spark, ingest_work)
     assert sorted(r.msg_id for r in ingested.collect()) == [0, 1, 10, 11, 12]
+    compacted = snews.compact_ingested(spark, ingest_work, scratch + "/compacted")
+    assert sorted(spark_rows(compacted)) == sorted(spark_rows(ingested))
     assert [r.msg_id for r in spark.read.parquet(ingest_work + "/quarantine").collect()] == [2]
 
 
