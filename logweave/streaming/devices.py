@@ -21,14 +21,31 @@ def readings_view(spark: SparkSession, lines: DataFrame, view: str = "device_rea
     return spark.sql(f"SELECT line_id, device, device_type, signal, device_date FROM {view}")
 
 
+def _trigger(writer, available_now: bool, processing_time: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+
+
+def start_readings_table(spark: SparkSession, lines: DataFrame, work: str, available_now: bool = True,
+                         processing_time: str = "5 seconds"):
+    """Start appending the parsed readings (queried through the SQL view) to a Parquet table under ``work``."""
+    writer = (readings_view(spark, lines).writeStream.queryName("device_readings").outputMode("append")
+              .format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint"))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_type_counts(lines: DataFrame, work: str, min_signal: float | None = None, available_now: bool = True,
+                      processing_time: str = "5 seconds"):
+    """Start the running per-type counts, writing changed counts of each batch to a batch log under ``work``."""
+    writer = (type_counts(typed_readings(lines), min_signal).writeStream.queryName("device_type_counts")
+              .outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
+              .foreachBatch(batch_log(f"{work}/out")))
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def device_readings_typed(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append the parsed readings of each batch to a Parquet table (exactly once) and return it."""
     work = work or run_folder(spark, "device-readings")
-    query = (readings_view(spark, stream_table(spark, root, "device_readings")).writeStream
-             .queryName("device_readings").outputMode("append").format("parquet")
-             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(start_readings_table(spark, stream_table(spark, root, "device_readings"), work))
     ensure_folder(spark, f"{work}/out")
     return spark.read.schema(READING_SCHEMA).parquet(f"{work}/out")
 
@@ -37,11 +54,7 @@ def device_type_counts(spark: SparkSession, root: str, min_signal: float | None
                        work: str | None = None) -> DataFrame:
     """Running readings per device type (signal above ``min_signal`` when given), updated each batch."""
     work = work or run_folder(spark, "device-type-counts")
-    counts = type_counts(typed_readings(stream_table(spark, root, "device_readings")), min_signal)
-    query = (counts.writeStream.queryName("device_type_counts").outputMode("update")
-             .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(batch_log(f"{work}/out"))
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(start_type_counts(stream_table(spark, root, "device_readings"), work, min_signal))
     return latest_by_key(spark, f"{work}/out", TYPE_COUNTS_SCHEMA, ["device_type"])
 
 

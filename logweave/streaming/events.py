@@ -27,15 +27,20 @@ def watermarked_word_windows(lines: DataFrame, length: str = "10 minutes", slide
                          "word", "word_count")
 
 
+def start_event_windows(lines: DataFrame, work: str, late: str = "10 minutes", available_now: bool = True,
+                        processing_time: str = "5 seconds"):
+    """Start writing closed word windows, once each, to a Parquet table under ``work`` (file sink)."""
+    writer = (watermarked_word_windows(lines, late=late).writeStream.queryName("event_windows").outputMode("append")
+              .format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def event_window_word_counts_watermarked(spark: SparkSession, root: str, work: str | None = None,
                                          late: str = "10 minutes") -> DataFrame:
     """Closed windows of the watermarked word count, written once each to a Parquet table."""
     work = work or run_folder(spark, "event-windows")
-    query = (watermarked_word_windows(stream_table(spark, root, "timed_words"), late=late).writeStream
-             .queryName("event_windows").outputMode("append").format("parquet")
-             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(start_event_windows(stream_table(spark, root, "timed_words"), work, late))
     ensure_folder(spark, f"{work}/out")
     return spark.read.schema("window_start timestamp, window_end timestamp, word string, word_count bigint") \
         .parquet(f"{work}/out")

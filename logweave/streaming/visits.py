@@ -15,13 +15,18 @@ def filter_stream(visit_lines: DataFrame, blacklist: DataFrame) -> DataFrame:
     return allowed_visits(parse_visits(visit_lines), blacklist)
 
 
+def start_filter(visit_lines: DataFrame, blacklist: DataFrame, work: str, available_now: bool = True,
+                 processing_time: str = "5 seconds"):
+    """Start appending the kept visits of each batch to a Parquet table under ``work`` (file sink, exactly once)."""
+    writer = (filter_stream(visit_lines, blacklist).writeStream.queryName("blacklist_filter").outputMode("append")
+              .format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def blacklist_filter_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append kept visits of each batch to a Parquet table (exactly once) and return it."""
     work = work or run_folder(spark, "blacklist-filter")
-    kept = filter_stream(stream_table(spark, root, "visit_lines"), read_table(spark, root, "blacklist"))
-    query = (kept.writeStream.queryName("blacklist_filter").outputMode("append").format("parquet")
-             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(start_filter(stream_table(spark, root, "visit_lines"), read_table(spark, root, "blacklist"), work))
     ensure_folder(spark, f"{work}/out")
     return spark.read.schema("line_id bigint, visit_date date, name string").parquet(f"{work}/out")

@@ -307,3 +307,16 @@ def test_bounces_stream_emits_closed_batches(spark, scratch):
     run_available(snews.start_bounces_per_batch(stream_table(spark, feed, "news_messages", 1), work))
     rows = read_batch_log(spark, work + "/out", snews.BOUNCES_SCHEMA).collect()
     assert [(r.batch_start, r.bounces) for r in rows] == [(T0.replace(tzinfo=None), 2)]
+
+
+def test_live_trigger_form_runs_and_stops(spark, scratch):
+    from logweave.streaming.visits import start_filter
+    root = data_root("odd")
+    query = start_filter(stream_table(spark, root, "visit_lines"), spark.read.parquet(root + "/blacklist.parquet"),
+                         scratch, available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema("line_id bigint, visit_date date, name string").parquet(scratch + "/out")
+    assert_same_rows(spark_rows(got), duck_rows(duck(root), visits.ALLOWED_VISITS_SQL))
