@@ -60,14 +60,22 @@ def iso_utc_text(text: Column | str) -> Column:
     return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("+00:00"))
 
 
+# Largest magnitude of epoch milliseconds whose microseconds still fit in 64 bits.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+
 def epoch_millis_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp (independent of the session zone)."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds as a timestamp (independent of the session zone); NULL when out of range."""
+    ms = _col(ms)
+    return F.when(F.abs(ms) <= MAX_EPOCH_MILLIS, F.timestamp_millis(ms))
 
 
 def utc_date_of_millis(ms: Column | str) -> Column:
-    """The UTC calendar date of an epoch-millisecond instant."""
-    return F.date_from_unix_date(F.floor(_col(ms) / 86_400_000).cast("int"))
+    """The UTC calendar date of an epoch-millisecond instant; NULL when out of range."""
+    ms = _col(ms)
+    days = F.floor(ms / 86_400_000)
+    return F.when((F.abs(ms) <= MAX_EPOCH_MILLIS) & (F.abs(days) <= 2**31 - 1),
+                  F.date_from_unix_date(days.cast("int")))
 
 
 def floor_time(ts: Column | str, seconds: int) -> Column:

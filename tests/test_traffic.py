@@ -52,3 +52,14 @@ def test_compaction_keeps_rows_and_file_cap(spark, scratch):
     got = traffic.traffic_files_compact(spark, root, n=3, out=out)
     assert len(glob.glob(out + "/*.parquet")) <= 3
     assert_same_rows(spark_rows(got), duck_rows(duck(root), traffic.TRAFFIC_ROWS_SQL))
+
+
+def test_ingest_survives_out_of_range_timestamps(spark, scratch):
+    import datetime as dt
+    # made-up lines: one ordinary, one with an integer far outside the timestamp range
+    rows = [(1, dt.datetime(2024, 3, 1), "1709251244262\tab\t1\t2"),
+            (2, dt.datetime(2024, 3, 1), "9223372036854775807\tcd\t1\t2")]
+    lines = spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, line string")
+    events_dir, quarantine_dir = traffic.ingest_log(lines, scratch + "/ingest")
+    got = {r.line_id: r.event_ts for r in spark.read.parquet(events_dir).collect()}
+    assert got[1] is not None and got[2] is None
