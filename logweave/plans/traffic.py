@@ -31,10 +31,14 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_totals(lines: DataFrame) -> DataFrame:
-    """Per device: total bytes up and down and the earliest timestamp; invalid lines dropped."""
+    """Per device: total bytes up and down and the earliest timestamp; invalid lines dropped.
+
+    Byte counts come from raw text, so a total that would overflow 64 bits is
+    NULL (``try_sum``) instead of failing the job.
+    """
     return (TRAFFIC.parse(lines)
             .groupBy("device_id")
-            .agg(F.sum("up").alias("up"), F.sum("down").alias("down"), F.min("ts_ms").alias("first_ts_ms")))
+            .agg(F.try_sum("up").alias("up"), F.try_sum("down").alias("down"), F.min("ts_ms").alias("first_ts_ms")))
 
 
 def heaviest_devices(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -104,7 +108,8 @@ WITH parts AS (
          CASE WHEN regexp_full_match(trim(f[4], ' '), '-?[0-9]+') THEN TRY_CAST(trim(f[4], ' ') AS BIGINT) END AS down
   FROM parts WHERE len(f) = 4
 )
-SELECT line_id, ts_ms, device_id, up, down, make_timestamp(ts_ms * 1000) AS event_ts
+SELECT line_id, ts_ms, device_id, up, down,
+       CASE WHEN abs(ts_ms) <= 9223372036854775 THEN make_timestamp(ts_ms * 1000) END AS event_ts
 FROM typed
 WHERE ts_ms IS NOT NULL AND up IS NOT NULL AND down IS NOT NULL AND device_id <> ''
 """
