@@ -282,8 +282,8 @@ AGE_NEXT_YEAR_SQL = "SELECT emp_id, name, age + 1 AS age_next FROM employees"
 
 
 def salary_scaled(spark: SparkSession, root: str, factor: int = 10) -> DataFrame:
-    """Every salary times one shared factor (a literal folded into the projection)."""
-    return _emp(spark, root).select("emp_id", (F.col("salary") * F.lit(factor)).alias("salary_scaled"))
+    """Every salary times one shared factor (a literal folded into the projection); NULL on overflow."""
+    return _emp(spark, root).select("emp_id", F.try_multiply("salary", F.lit(factor)).alias("salary_scaled"))
 
 
 SALARY_SCALED_SQL = "SELECT emp_id, salary * 10 AS salary_scaled FROM employees"
