@@ -320,3 +320,16 @@ def test_live_trigger_form_runs_and_stops(spark, scratch):
         query.stop()
     got = spark.read.schema("line_id bigint, visit_date date, name string").parquet(scratch + "/out")
     assert_same_rows(spark_rows(got), duck_rows(duck(root), visits.ALLOWED_VISITS_SQL))
+
+
+def test_folder_counts_leave_caller_session_settings(spark, scratch):
+    folder, work = scratch + "/incoming", scratch + "/work"
+    d = f"{folder}/file_hour=2024-03-01 20%3A00%3A00"
+    os.makedirs(d)
+    with open(f"{d}/part-0.txt", "w") as fh:
+        fh.write("x y x\n")
+    before = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    run_available(swords.folder_word_counts(spark, folder, work, batch_partitions=2))
+    assert (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")) == before
+    got = sorted((r.word, r.word_count) for r in swords.read_folder_word_counts(spark, work).collect())
+    assert got == [("x", 2), ("y", 1)]
