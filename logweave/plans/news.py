@@ -138,7 +138,7 @@ def news_daily_bounces(spark: SparkSession, root: str, day: dt.date | str | None
     return bounces(read_table(spark, root, "news_log"), _day(day))
 
 
-# Reference SQL for the daily reports; '{day}' is the report date as YYYY-MM-DD.
+# SQL stating the expected daily reports; '{day}' is the report date as YYYY-MM-DD.
 DAILY_PAGE_PV_SQL = """
 SELECT DATE '{day}' AS cdate, pageid, count(*) AS pv_count
 FROM news_log WHERE action = 'view' AND cdate = DATE '{day}'
@@ -460,7 +460,7 @@ def news_message_dedup(spark: SparkSession, root: str) -> DataFrame:
     return first_deliveries(read_table(spark, root, "news_messages"))
 
 
-# Reference SQL over the captured topic.
+# SQL stating the expected results over the captured topic.
 NEWS_EVENTS_CTE = """
 WITH parts AS (
   SELECT msg_id, kpartition, koffset, arrival_ts, string_split(value, ' ') AS p FROM news_messages

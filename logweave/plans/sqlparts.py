@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL used to test the jobs."""
+"""Shared fragments of the SQL that states the expected results of the jobs (run by DuckDB in tests)."""
 
 from __future__ import annotations
 

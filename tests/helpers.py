@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference runs and result comparison."""
+"""Shared test helpers: expected results from DuckDB SQL and result comparison."""
 
 from __future__ import annotations
 

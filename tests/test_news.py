@@ -35,7 +35,7 @@ def busiest_day(root):
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql,ordered", DAILY, ids=[d[0].__name__ for d in DAILY])
-def test_daily_reports_match_reference(spark, name, job, sql, ordered):
+def test_daily_reports_match_sql(spark, name, job, sql, ordered):
     root = data_root(name)
     day = busiest_day(root)
     got = spark_rows(job(spark, root, day=day))
@@ -45,7 +45,7 @@ def test_daily_reports_match_reference(spark, name, job, sql, ordered):
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", WHOLE, ids=[w[0].__name__ for w in WHOLE])
-def test_whole_log_jobs_match_reference(spark, name, job, sql):
+def test_whole_log_jobs_match_sql(spark, name, job, sql):
     root = data_root(name)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
 

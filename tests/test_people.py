@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_people_jobs_match_reference(spark, name, job, sql, ordered):
+def test_people_jobs_match_sql(spark, name, job, sql, ordered):
     root = data_root(name)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql), ordered=ordered)
 

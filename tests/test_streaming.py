@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_jobs_match_reference(spark, name, job, sql):
+def test_stream_jobs_match_sql(spark, name, job, sql):
     root = data_root(name)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
 
@@ -164,7 +164,7 @@ WINDOW_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", WINDOW_CASES)
-def test_stream_windows_match_reference(spark, job, sql):
+def test_stream_windows_match_sql(spark, job, sql):
     from logweave.plans import clicks
     from logweave.streaming import windows
     root = data_root("odd")
@@ -196,7 +196,7 @@ def test_window_counts_across_batches_and_restart(spark, scratch):
                                         ("section_pv", "BATCH_SECTION_PV_SQL"),
                                         ("registrations", "BATCH_REGISTRATIONS_SQL"),
                                         ("messages", "BATCH_MESSAGE_COUNT_SQL")])
-def test_live_batch_metrics_match_reference(spark, metric, sql):
+def test_live_batch_metrics_match_sql(spark, metric, sql):
     root = data_root("odd")
     got = snews.news_batch_metric_stream(spark, root, metric)
     assert_same_rows(spark_rows(got), duck_rows(duck(root), getattr(news, sql)))

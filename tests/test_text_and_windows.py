@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_jobs_match_reference(spark, name, job, sql):
+def test_jobs_match_sql(spark, name, job, sql):
     root = data_root(name)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
 

@@ -6,7 +6,7 @@ from tests.helpers import assert_same_rows, data_root, duck, duck_rows, spark_ro
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.001"])
-def test_heaviest_devices_match_reference(spark, name):
+def test_heaviest_devices_match_sql(spark, name):
     root = data_root(name)
     got = spark_rows(traffic.device_traffic_top10(spark, root).orderBy("rank_no"))
     want = duck_rows(duck(root), traffic.HEAVIEST_DEVICES_SQL)
