@@ -24,6 +24,7 @@ Job = Callable[..., DataFrame]
 
 BATCH_JOBS: dict[str, Job] = {
     "device_traffic_top10": traffic.device_traffic_top10,
+    "device_traffic_top10_from_folder": traffic.device_traffic_top10_from_folder,
     "traffic_log_ingest": traffic.traffic_log_ingest,
     "traffic_top10_text_export": traffic.traffic_top10_text_export,
     "traffic_files_compact": traffic.traffic_files_compact,

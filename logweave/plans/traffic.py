@@ -52,6 +52,11 @@ def device_traffic_top10(spark: SparkSession, root: str) -> DataFrame:
     return heaviest_devices(read_table(spark, root, "traffic_lines"), 10)
 
 
+def device_traffic_top10_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten heaviest devices of raw access-log text files in ``folder`` (one line per request)."""
+    return heaviest_devices(read_log_folder(spark, folder), 10)
+
+
 HEAVIEST_DEVICES_SQL = r"""
 WITH parts AS (
   SELECT string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM traffic_lines

@@ -63,3 +63,17 @@ def test_ingest_survives_out_of_range_timestamps(spark, scratch):
     events_dir, quarantine_dir = traffic.ingest_log(lines, scratch + "/ingest")
     got = {r.line_id: r.event_ts for r in spark.read.parquet(events_dir).collect()}
     assert got[1] is not None and got[2] is None
+
+
+def test_top_devices_from_raw_log_folder(spark, scratch):
+    import os
+    folder = scratch + "/logs"
+    os.makedirs(folder)
+    # made-up raw log files, including a header line and a trailing CR
+    with open(folder + "/a.log", "w") as fh:
+        fh.write("ts_ms\tdevice_id\tup\tdown\n10\ta\t5\t1\n30\ta\t5\t1\r\n20\tb\t10\t2\n")
+    with open(folder + "/b.log", "w") as fh:
+        fh.write("5\tc\t10\t3\n1\td\t11\t0\n")
+    got = [(r.rank_no, r.device_id, r.up) for r in
+           traffic.device_traffic_top10_from_folder(spark, folder).orderBy("rank_no").collect()]
+    assert got == [(1, "d", 11), (2, "c", 10), (3, "b", 10), (4, "a", 10)]
