@@ -63,3 +63,52 @@ def test_traffic_layout_matches_plain_parser(spark, specs):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = {r.i: (tuple(r.rec) if r.rec else None) for r in df.select("i", TRAFFIC.record("line").alias("rec")).collect()}
     assert all(got[i] == python_traffic(s) for i, s in enumerate(lines))
+
+
+def python_news(value: str):
+    import datetime as dt
+    parts = value.split(" ")
+    if len(parts) != 6:
+        return None
+    cdate, ts, user, page, section, action = parts
+    try:
+        if len(cdate) != 10 or not cdate[:4].isdigit() or cdate[4] != "-" or cdate[7] != "-":
+            return None
+        day = dt.date(int(cdate[:4]), int(cdate[5:7]), int(cdate[8:10]))
+    except ValueError:
+        return None
+
+    def integer(p):
+        body = p[1:] if p.startswith("-") else p
+        return int(p) if body.isascii() and body.isdigit() and -2**63 <= int(p) < 2**63 else None
+
+    def nullable(p):
+        return (True, None) if p == "null" else ((integer(p) is not None), integer(p))
+    ts_v = integer(ts)
+    (u_ok, u), (g_ok, g) = nullable(user), nullable(page)
+    if ts_v is None or not u_ok or not g_ok or action not in ("view", "register"):
+        return None
+    return (day, ts_v, u, g, None if section == "null" else section, action)
+
+
+TOKENS = {
+    "cdate": ["2024-03-01", "2024-02-30", "2024-3-01", "null", "2024-03-0x"],
+    "ts": ["1709251244262", "-5", "x", "", "1.5"],
+    "id": ["7", "null", "u123", "", "0012", "-1"],
+    "section": ["sport", "null", "", "NULL"],
+    "action": ["view", "register", "View", "click"],
+}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(TOKENS["cdate"]), st.sampled_from(TOKENS["ts"]),
+                          st.sampled_from(TOKENS["id"]), st.sampled_from(TOKENS["id"]),
+                          st.sampled_from(TOKENS["section"]), st.sampled_from(TOKENS["action"]),
+                          st.sampled_from(["", " ", " extra"])), min_size=1, max_size=80))
+def test_news_layout_matches_plain_parser(spark, specs):
+    from logweave.functions.layouts import NEWS_MESSAGE
+    values = [" ".join(spec[:6]) + spec[6] for spec in specs]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r.i: (tuple(r.rec) if r.rec else None)
+           for r in df.select("i", NEWS_MESSAGE.record("value").alias("rec")).collect()}
+    assert all(got[i] == python_news(v) for i, v in enumerate(values))
