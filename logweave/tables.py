@@ -6,8 +6,6 @@ of part files. Schemas are declared here so stream readers never infer them.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -79,6 +77,15 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if _is_file(spark, path):
+        parent, _, base = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
