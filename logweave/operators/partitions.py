@@ -1,10 +1,7 @@
-"""Partition-level tools: tagging rows with their partition, running user code per partition."""
+"""Partition-level tools: tagging rows with the partition that holds them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +9,3 @@ from pyspark.sql import functions as F
 def tag_partition(df: DataFrame, col: str) -> DataFrame:
     """Add the 1-based number of the partition holding each row."""
     return df.withColumn(col, F.spark_partition_id() + 1)
-
-
-def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-                   schema: str) -> DataFrame:
-    """Run ``fn`` over each partition's rows as Arrow-backed pandas batches."""
-    return df.mapInPandas(fn, schema)

@@ -15,12 +15,6 @@ from pyspark.sql import functions as F
 from logweave.operators.ranking import top_n_per_group
 
 
-def window_columns(ts: str, length: str, slide: str | None = None) -> list[Column]:
-    """Expressions for ``window_start`` and ``window_end`` of each window holding ``ts``."""
-    w = F.window(ts, length, slide) if slide else F.window(ts, length)
-    return [w.start.alias("window_start"), w.end.alias("window_end")]
-
-
 def windowed(df: DataFrame, ts: str, length: str, slide: str | None = None) -> DataFrame:
     """Rows repeated once per window that holds their time, tagged with the window."""
     w = F.window(ts, length, slide) if slide else F.window(ts, length)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions import udfs
 from logweave.operators.grouping import cogroup_lists, sorted_values
 from logweave.operators.joins import inner_keep_both, lookup, maybe_broadcast, nested_pairs
+from logweave.operators.partitions import tag_partition
 from logweave.operators.ranking import top_k, top_n_per_group, with_position
 from logweave.operators.sampling import assign_parts, exact_sample, with_uniform
 from logweave.session import run_folder
@@ -347,8 +348,8 @@ def employees_with_random(spark: SparkSession, root: str, seed: int = 13) -> Dat
 
 def partition_tagged_rows(spark: SparkSession, root: str, partitions: int = 4) -> DataFrame:
     """Each employee with its 1-based partition number before and after repartitioning."""
-    before = _emp(spark, root).select("emp_id", (F.spark_partition_id() + 1).alias("part_before"))
-    return before.repartition(partitions).withColumn("part_after", F.spark_partition_id() + 1)
+    before = tag_partition(_emp(spark, root).select("emp_id"), "part_before")
+    return tag_partition(before.repartition(partitions), "part_after")
 
 
 def partitionwise_user_code(spark: SparkSession, root: str) -> DataFrame:

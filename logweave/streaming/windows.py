@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.layouts import PRODUCT_HIT
-from logweave.operators.windows import window_top_n
+from logweave.operators.windows import window_top_n, windowed
 from logweave.plans.clicks import search_keywords
 from logweave.plans.words import exploded_words
 from logweave.session import run_folder
@@ -97,13 +97,6 @@ def arrival_word_windows_stream(spark: SparkSession, root: str, work: str | None
                                {"word": T.StringType()}, "word_count", work, late)
 
 
-def windowed_rows(events: DataFrame, ts: str, length: str, slide: str) -> DataFrame:
-    """Every row repeated once per sliding window holding it, tagged with the window (stateless)."""
-    w = F.window(ts, length, slide)
-    return events.withColumn("_w", w).select("*", F.col("_w.start").alias("window_start"),
-                                              F.col("_w.end").alias("window_end")).drop("_w")
-
-
 def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str, late: str) -> dict[str, DataFrame]:
     """The usual window forms of one stream, each a streaming DataFrame.
 
@@ -114,7 +107,7 @@ def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str
     per_window = marked.groupBy(F.window(ts, length, slide).alias("_w"))
     start_end = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
     return {
-        "rows": windowed_rows(events, ts, length, slide),
+        "rows": windowed(events, ts, length, slide),
         "count": per_window.agg(F.count(F.lit(1)).alias("row_count")).select(*start_end, "row_count"),
         "total": per_window.agg(F.sum(value).alias("total")).select(*start_end, "total"),
         "by_value": windowed_counts(events, ts, length, slide, [value], "value_count", late),

@@ -134,3 +134,9 @@ def test_metrics_export_writes_tables_and_refuses_existing(spark):
     assert_same_rows(spark_rows(got), duck_rows(duck(root), news.DAILY_METRICS_EXPORT_SQL.format(day=day.isoformat())))
     with pytest.raises(FileExistsError):
         news.export_daily_metrics(spark, log, day, conn)
+
+
+def test_batch_page_views_match_sql(spark):
+    root = data_root("odd")
+    events = news.with_batch(news.parse_messages(spark.read.parquet(root + "/news_messages.parquet")))
+    assert_same_rows(spark_rows(news.batch_page_pv(events)), duck_rows(duck(root), news.BATCH_PAGE_PV_SQL))

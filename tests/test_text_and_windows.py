@@ -93,3 +93,23 @@ def test_device_signal_must_be_finite(spark):
     df = spark.createDataFrame(lines, "line_id long, arrival_ts timestamp, line string")
     got = sorted((r.line_id, r.signal) for r in devices.typed_readings(df).collect())
     assert got == [(1, 12.5), (6, 0.5)]
+
+
+def test_null_or_empty(spark):
+    from logweave.functions.text import null_or_empty
+    df = spark.createDataFrame([("a",), ("",), (None,), (" ",)], "v string")
+    assert [r[0] for r in df.select(null_or_empty("v")).collect()] == [False, True, True, False]
+
+
+def test_folder_lines_stream(spark, scratch):
+    import os
+    from logweave.sources.streams import folder_lines
+    from logweave.streaming.sinks import run_available
+    folder = scratch + "/in"
+    os.makedirs(folder)
+    with open(folder + "/one.txt", "w") as fh:
+        fh.write("a b\n\nc\n")
+    q = (folder_lines(spark, folder, files_per_batch=1).writeStream.format("memory").queryName("folder_lines_test")
+         .option("checkpointLocation", scratch + "/cp").trigger(availableNow=True).start())
+    run_available(q)
+    assert sorted(r.line for r in spark.table("folder_lines_test").collect()) == ["", "a b", "c"]
