@@ -51,14 +51,14 @@ def shared_folder(spark: SparkSession) -> str:
     created and registered as the checkpoint folder. On a cluster the setting
     is required, because executors must all see the same folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="logweave-")
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)  # DataFrame.checkpoint() writes under the context's folder
     return base.rstrip("/")
 
 
