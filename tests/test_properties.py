@@ -112,3 +112,63 @@ def test_news_layout_matches_plain_parser(spark, specs):
     got = {r.i: (tuple(r.rec) if r.rec else None)
            for r in df.select("i", NEWS_MESSAGE.record("value").alias("rec")).collect()}
     assert all(got[i] == python_news(v) for i, v in enumerate(values))
+
+
+def python_date(text: str):
+    import datetime as dt
+    if len(text) != 10 or text[4] != "-" or text[7] != "-" or not (text[:4] + text[5:7] + text[8:]).isdigit() \
+            or not text.isascii():
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[5:7]), int(text[8:]))
+    except ValueError:
+        return None
+
+
+def python_visit(line: str):
+    parts = line.split(" ")
+    if len(parts) != 2 or parts[1] == "":
+        return None
+    day = python_date(parts[0])
+    return None if day is None else (day, parts[1])
+
+
+def python_reading(line: str):
+    import math
+    import re
+    parts = line.split(",")
+    if len(parts) != 4:
+        return None
+    signal_text = parts[2].strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", signal_text):
+        return None
+    signal = float(signal_text)
+    day = python_date(parts[3])
+    if day is None or math.isinf(signal):
+        return None
+    return (parts[0], parts[1], signal, day)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["2024-03-01", "2024-02-30", "2024-03-1", "", "x"]),
+                          st.sampled_from([" ", "  ", ""]),
+                          st.sampled_from(["ann", "Ann", "", "bo b", "é"])), min_size=1, max_size=60))
+def test_visit_layout_matches_plain_parser(spark, specs):
+    from logweave.functions.layouts import VISIT
+    lines = [d + sep + n for d, sep, n in specs]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r.i: (tuple(r.rec) if r.rec else None) for r in df.select("i", VISIT.record("line").alias("rec")).collect()}
+    assert all(got[i] == python_visit(s) for i, s in enumerate(lines))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["dv-1", "", "d,x"]), st.sampled_from(["camera", "", "Beacon"]),
+                          st.sampled_from(["12.5", " 3 ", "n/a", "", ".5", "1.", "-2", "1e3", "9" * 400]),
+                          st.sampled_from(["2024-03-01", "2024-02-30", "2024-03-01 "])), min_size=1, max_size=60))
+def test_device_layout_matches_plain_parser(spark, specs):
+    from logweave.functions.layouts import DEVICE_READING
+    lines = [",".join(spec) for spec in specs]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    got = {r.i: (tuple(r.rec) if r.rec else None)
+           for r in df.select("i", DEVICE_READING.record("line").alias("rec")).collect()}
+    assert all(got[i] == python_reading(s) for i, s in enumerate(lines))
