@@ -273,14 +273,23 @@ SELECT cdate, pageid, count(*) AS pv_count FROM news_log WHERE action = 'view' G
 """
 
 
-def approx_page_uv(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_page_uv(log: DataFrame, rsd: float = 0.01, method: str = "sketch") -> DataFrame:
     """Estimated distinct visitors per (cdate, page) over the whole log.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) merge map-side, so the
-    cost per group is a fixed-size sketch whatever the group's size. rsd=0.01
-    keeps the estimate within a few percent; anonymous readers add one visitor.
+    ``method='sketch'``: HyperLogLog++ sketches (``approx_count_distinct``)
+    merge map-side, so the cost per group is a fixed-size sketch whatever the
+    group's size; rsd=0.01 keeps the estimate within a few percent. Suits few
+    groups with many readers each.
+    ``method='exact'``: distinct (cdate, page, reader) triples, then a count
+    per group; two hash aggregations, cheaper when groups have few readers.
+    Anonymous readers add one visitor either way.
     """
     views = log.where(F.col("action") == "view")
+    if method == "exact":
+        return (views.select("cdate", "pageid", "userid").distinct().groupBy("cdate", "pageid")
+                .agg(F.count(F.lit(1)).alias("uv_estimate")))
+    if method != "sketch":
+        raise ValueError(f"unknown method {method}")
     return views.groupBy("cdate", "pageid").agg(
         (F.approx_count_distinct("userid", rsd) + F.max(F.col("userid").isNull().cast("int"))).cast("bigint")
         .alias("uv_estimate"))

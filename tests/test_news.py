@@ -140,3 +140,12 @@ def test_batch_page_views_match_sql(spark):
     root = data_root("odd")
     events = news.with_batch(news.parse_messages(spark.read.parquet(root + "/news_messages.parquet")))
     assert_same_rows(spark_rows(news.batch_page_pv(events)), duck_rows(duck(root), news.BATCH_PAGE_PV_SQL))
+
+
+def test_exact_visitor_method_matches_sql(spark):
+    root = data_root("odd")
+    got = news.approx_page_uv(spark.read.parquet(root + "/news_log.parquet"), method="exact")
+    want = duck_rows(duck(root), """
+        SELECT cdate, pageid, count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END)
+        FROM news_log WHERE action = 'view' GROUP BY cdate, pageid""")
+    assert_same_rows(spark_rows(got), want)
