@@ -172,3 +172,22 @@ def test_device_layout_matches_plain_parser(spark, specs):
     got = {r.i: (tuple(r.rec) if r.rec else None)
            for r in df.select("i", DEVICE_READING.record("line").alias("rec")).collect()}
     assert all(got[i] == python_reading(s) for i, s in enumerate(lines))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["d1", "d2", "d3", None]), st.one_of(st.none(), st.integers(0, 5))),
+                min_size=1, max_size=200), st.integers(1, 6))
+def test_global_positions_match_sorted_enumeration(spark, rows, partitions):
+    from pyspark.sql import functions as F
+    from logweave.operators.ranking import with_position
+    data = [(i, d, s) for i, (d, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, dept string, salary long").repartition(partitions)
+    order = [F.col("dept").desc(), F.col("salary").desc_nulls_last(), F.col("id").asc()]
+    got = sorted((r.seq, r.id) for r in with_position(df, order, "seq").collect())
+
+    def key(row):  # dept descending (NULL last), salary descending (NULL last), id ascending
+        i, d, s = row
+        return (d is None, "" if d is None else "".join(chr(0x10FFFF - ord(c)) for c in d),
+                s is None, -(s or 0), i)
+    want = [(pos + 1, r[0]) for pos, r in enumerate(sorted(data, key=key))]
+    assert got == want
