@@ -191,3 +191,34 @@ def test_global_positions_match_sorted_enumeration(spark, rows, partitions):
                 s is None, -(s or 0), i)
     want = [(pos + 1, r[0]) for pos, r in enumerate(sorted(data, key=key))]
     assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 4), st.one_of(st.none(), st.sampled_from(["x", "y", "é"]))), max_size=40),
+       st.lists(st.tuples(st.integers(2, 6), st.one_of(st.none(), st.sampled_from(["p", "q"]))), max_size=40))
+def test_cogroup_matches_python_grouping(spark, left, right):
+    from logweave.operators.grouping import cogroup_lists
+    lhs = spark.createDataFrame(left, "k int, v string")
+    rhs = spark.createDataFrame(right, "k int, w string")
+    got = {r.k: (r.l, r.r) for r in cogroup_lists(lhs, rhs, "k", "v", "w", "l", "r").collect()}
+
+    def ordered(values):  # NULL first, then by code point
+        return sorted(values, key=lambda v: (v is not None, v or ""))
+    keys = {k for k, _ in left} | {k for k, _ in right}
+    want = {k: (ordered([v for kk, v in left if kk == k]), ordered([w for kk, w in right if kk == k])) for k in keys}
+    assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "", "a "]), st.integers(0, 3)), min_size=1, max_size=60))
+def test_first_deliveries_match_python(spark, msgs):
+    import datetime as dt
+    from logweave.plans.news import first_deliveries
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [(i, 0, i, t0 + dt.timedelta(seconds=s), v) for i, (v, s) in enumerate(msgs)]
+    df = spark.createDataFrame(rows, "msg_id long, kpartition int, koffset long, arrival_ts timestamp, value string")
+    got = {r.value: r.msg_id for r in first_deliveries(df).collect()}
+    want = {}
+    for i, (v, s) in sorted(enumerate(msgs), key=lambda x: (x[1][1], x[0])):
+        want.setdefault(v, i)
+    assert got == want
