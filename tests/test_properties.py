@@ -222,3 +222,26 @@ def test_first_deliveries_match_python(spark, msgs):
     for i, (v, s) in sorted(enumerate(msgs), key=lambda x: (x[1][1], x[0])):
         want.setdefault(v, i)
     assert got == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 10**8), min_size=1, max_size=60),
+       st.sampled_from([(6, 4), (10, 5), (60, 10), (600, 300), (7, 3)]))
+def test_window_counts_match_window_arithmetic(spark, micros_list, length_slide):
+    import datetime as dt
+    from collections import Counter
+    from logweave.operators.windows import window_counts
+    length, slide = length_slide
+    epoch = dt.datetime(1970, 1, 1)
+    rows = [(epoch + dt.timedelta(microseconds=m), "k") for m in micros_list]
+    df = spark.createDataFrame(rows, "ts timestamp, key string")
+    got = {int((r.window_start - epoch).total_seconds() * 1_000_000): r.n
+           for r in window_counts(df, "ts", f"{length} seconds", f"{slide} seconds", ["key"], "n").collect()}
+    want = Counter()
+    length_us, slide_us = length * 1_000_000, slide * 1_000_000
+    for m in micros_list:
+        start = m - m % slide_us
+        while start + length_us > m:
+            want[start] += 1
+            start -= slide_us
+    assert got == dict(want)
