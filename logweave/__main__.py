@@ -19,6 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", help="folder holding the <name>.parquet input tables")
     parser.add_argument("--day", help="report date YYYY-MM-DD for daily news reports (default: yesterday UTC)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("--work", help="stream jobs: folder for checkpoint and output; reuse it to resume")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -33,6 +34,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job and --root")
     spark = build_session(f"logweave-{args.job}", master=args.master)
     options = {"day": args.day} if args.day else {}
+    if args.work:
+        if args.job not in jobs.STREAM_JOBS:
+            parser.error("--work applies to stream jobs only")
+        options["work"] = args.work
     result = jobs.run(spark, args.job, args.root, **options)
     if args.out:
         result.write.parquet(args.out)

@@ -19,3 +19,13 @@ def test_run_daily_report_to_folder(spark, scratch):
     assert main(["news_daily_page_pv", "--root", root, "--day", day.isoformat(), "--out", scratch + "/pv"]) == 0
     got = spark_rows(spark.read.parquet(scratch + "/pv"))
     assert_same_rows(got, duck_rows(duck(root), news.DAILY_PAGE_PV_SQL.format(day=day.isoformat())))
+
+
+def test_stream_job_resumes_from_work_folder(spark, scratch):
+    from logweave.plans import words
+    root = data_root("odd")
+    work = scratch + "/word-totals"
+    assert main(["running_word_totals", "--root", root, "--work", work, "--out", scratch + "/first"]) == 0
+    assert main(["running_word_totals", "--root", root, "--work", work, "--out", scratch + "/second"]) == 0
+    want = duck_rows(duck(root), words.WORD_COUNT_SQL)
+    assert_same_rows(spark_rows(spark.read.parquet(scratch + "/second")), want)
