@@ -20,6 +20,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--day", help="report date YYYY-MM-DD for daily news reports (default: yesterday UTC)")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--work", help="stream jobs: folder for checkpoint and output; reuse it to resume")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job option such as n=5, seed=3, fraction=0.1 or min_signal=10 (repeatable)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -34,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job and --root")
     spark = build_session(f"logweave-{args.job}", master=args.master)
     options = {"day": args.day} if args.day else {}
+    for item in args.param:
+        name, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--param needs NAME=VALUE, got {item!r}")
+        options[name] = _value(value)
     if args.work:
         if args.job not in jobs.STREAM_JOBS:
             parser.error("--work applies to stream jobs only")
@@ -46,5 +53,15 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _value(text: str):
+    """A parameter value as int or float when it reads as one, else text."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -29,3 +29,11 @@ def test_stream_job_resumes_from_work_folder(spark, scratch):
     assert main(["running_word_totals", "--root", root, "--work", work, "--out", scratch + "/second"]) == 0
     want = duck_rows(duck(root), words.WORD_COUNT_SQL)
     assert_same_rows(spark_rows(spark.read.parquet(scratch + "/second")), want)
+
+
+def test_job_parameters_pass_through(spark, scratch):
+    root = data_root("odd")
+    assert main(["first_employees", "--root", root, "--param", "n=3", "--out", scratch + "/first3"]) == 0
+    got = [r.emp_id for r in spark.read.parquet(scratch + "/first3").orderBy("emp_id").collect()]
+    want = [r[0] for r in duck(root).execute("SELECT emp_id FROM employees ORDER BY emp_id LIMIT 3").fetchall()]
+    assert got == want
