@@ -54,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def _value(text: str):
-    """A parameter value as int or float when it reads as one, else text."""
+    """A parameter value as bool, int or float when it reads as one, else text."""
+    if text.lower() in ("true", "false"):
+        return text.lower() == "true"
     for kind in (int, float):
         try:
             return kind(text)
