@@ -37,3 +37,8 @@ def test_job_parameters_pass_through(spark, scratch):
     got = [r.emp_id for r in spark.read.parquet(scratch + "/first3").orderBy("emp_id").collect()]
     want = [r[0] for r in duck(root).execute("SELECT emp_id FROM employees ORDER BY emp_id LIMIT 3").fetchall()]
     assert got == want
+
+
+def test_parameter_values_are_typed():
+    from logweave.__main__ import _value
+    assert [_value(v) for v in ["true", "False", "5", "0.3", "zorvak"]] == [True, False, 5, 0.3, "zorvak"]
