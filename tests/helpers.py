@@ -12,9 +12,6 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["news_messages", "news_log", "traffic_lines", "text_lines", "timed_words", "search_lines",
-          "product_hits", "device_readings", "visit_lines", "blacklist", "employees", "departments"]
-
 
 def data_root(name: str) -> str:
     """A test-data folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
