@@ -8,7 +8,7 @@ the stretch of words that its making looked at. A window of words that contains
 stretch has the same symbol wherever else the window occurs.
 
 The longest such symbol is the window's anchor. Anchors found in one text only rule
-their windows out. The windows left are compared by 128-bit names of all their words.
+their windows out. The windows left are compared by 96-bit names of all their words.
 """
 
 from __future__ import annotations
@@ -101,14 +101,14 @@ def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
 
 
 def window_names(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit names of each window's whole word sequence."""
+    """Two independent names, of 64 and 32 bits, of each window's whole word sequence."""
     ahead = np.cumprod(np.full(len(names), _BASE, _U))
     back = np.cumprod(np.full(len(names), pow(_BASE, -1, 1 << 64), _U))
     found = []
     for values in (names, _mixed(names + _U(_BASE))):
         total = np.concatenate([[_U(0)], np.cumsum(values * ahead, dtype=_U)])
         found.append((total[window:] - total[:-window]) * back[:len(names) - window + 1])
-    return found[0], found[1]
+    return found[0].view(np.int64), (found[1] >> _U(32)).astype(np.uint32).view(np.int32)
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
@@ -156,7 +156,7 @@ def _windows(window: int):
             for ((no, shared), _), a, b in zip(rows, starts, starts[1:]):
                 at = np.flatnonzero(np.isin(anchors[a:b - window], shared))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(one[a + at].view(np.int64)), pa.array(two[a + at].view(np.int64)),
+                    pa.array(one[a + at]), pa.array(two[a + at]),
                     pa.array(np.full(len(at), no, np.int64)), pa.array(at.astype(np.int32))], names=["one", "two", "no", "at"])
     return emit
 
@@ -205,7 +205,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     searched = staged(searched, "searched-sequences")  # numbered in the order of their first documents
     found = staged(texts.join(searched, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
                    .select("text", "no", "sequence", "shared"), "searched-texts")
-    windows = staged(found.select("text", "no", "shared").mapInArrow(_windows(window), "one long, two long, no long, at int"), "windows")
+    windows = staged(found.select("text", "no", "shared").mapInArrow(_windows(window), "one long, two int, no long, at int"), "windows")
     firsts = (windows.groupBy("one", "two").agg(F.min("no").alias("first_no"), F.max("no").alias("last_no"))
               .where("first_no < last_no").drop("last_no"))
     repeats = windows.join(firsts, ["one", "two"]).where("no > first_no").groupBy("no").agg(F.collect_set("at").alias("starts"))
