@@ -1,7 +1,7 @@
 """Functions registered for SQL use.
 
-* ``upper_text``: a vectorized (Arrow batch) scalar function upper-casing text
-  with the locale-independent Unicode default mapping; NULL stays NULL.
+* ``upper_text``: a SQL function upper-casing text with Spark's own ``upper``, which
+  the optimizer inlines; NULL stays NULL.
 * ``row_count``: an aggregate counting the values given to it, NULLs
   included. It is a pandas aggregate, which sees a whole group at once, so
   callers aggregate it in two levels (salted groups, then a sum) to bound the
@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-@F.pandas_udf(T.StringType())
-def upper_text(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: v.upper() if isinstance(v, str) else None)
-
-
 @F.pandas_udf(T.LongType())
 def row_count(values: pd.Series) -> int:
     return len(values)
@@ -28,5 +23,5 @@ def row_count(values: pd.Series) -> int:
 
 def register(spark: SparkSession, upper_name: str = "upper_text", count_name: str = "row_count") -> None:
     """Register both functions in the session's function catalog."""
-    spark.udf.register(upper_name, upper_text)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {upper_name}(value STRING) RETURNS STRING RETURN upper(value)")
     spark.udf.register(count_name, row_count)

@@ -1,9 +1,8 @@
 """Joins and lookups.
 
-A side is broadcast only after a bounded probe proves it small
-(``limit(max_rows + 1).count()`` reads at most max_rows + 1 rows); otherwise
-the join is left to Spark's planner, which shuffles both sides on the key and
-lets adaptive execution split skewed keys.
+Spark's planner chooses the join from the sides' sizes in bytes: it broadcasts a
+side below its threshold, and otherwise shuffles both on the key and lets adaptive
+execution split skewed keys.
 """
 
 from __future__ import annotations
@@ -11,46 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast if it is proven small, else unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def lookup(df: DataFrame, dim: DataFrame, key: str | list[str],
-           max_dim_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, key: str | list[str]) -> DataFrame:
     """Attach the dimension's columns to every row; a missing key gives NULLs.
 
     The dimension must hold one row per key for the row count to be kept.
     """
-    return df.join(maybe_broadcast(dim, max_dim_rows), on=key, how="left")
+    return df.join(dim, on=key, how="left")
 
 
-def inner_keep_both(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                    max_right_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def inner_keep_both(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Inner equi-join on differently named keys, keeping both key columns."""
-    right = maybe_broadcast(right, max_right_rows)
     return left.join(right, left[left_key] == right[right_key], "inner")
 
 
-def nested_pairs(left: DataFrame, right: DataFrame, key: str,
-                 max_right_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def nested_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join returning each matched side whole as a record: ``_1`` and ``_2``."""
     lhs = left.select(F.col(key).alias("_lk"), F.struct(*left.columns).alias("_1"))
-    rhs = maybe_broadcast(right.select(F.col(key).alias("_rk"), F.struct(*right.columns).alias("_2")),
-                          max_right_rows)
+    rhs = right.select(F.col(key).alias("_rk"), F.struct(*right.columns).alias("_2"))
     return lhs.join(rhs, F.col("_lk") == F.col("_rk"), "inner").select("_1", "_2")
 
 
-def drop_flagged(df: DataFrame, flags: DataFrame, key: str, flag: Column | str,
-                 max_flag_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def drop_flagged(df: DataFrame, flags: DataFrame, key: str, flag: Column | str) -> DataFrame:
     """Rows of ``df`` whose key has no flagged row in ``flags`` (a left anti join).
 
     A key is blocked when any of its rows is flagged; keys listed only with a
@@ -58,4 +39,4 @@ def drop_flagged(df: DataFrame, flags: DataFrame, key: str, flag: Column | str,
     """
     flag = F.col(flag) if isinstance(flag, str) else flag
     blocked = flags.where(flag).select(key).distinct()
-    return df.join(maybe_broadcast(blocked, max_flag_rows), on=key, how="left_anti")
+    return df.join(blocked, on=key, how="left_anti")

@@ -1,8 +1,7 @@
 """Employee and department jobs: lookups, joins, per-department statistics and lists,
 ranking, sampling, record reshaping and storage round trips.
 
-``departments`` is a small dimension: it is broadcast after a bounded row
-probe (``operators.joins``). Department sizes are skewed, so per-department
+Spark broadcasts ``departments`` while it is below the session's size threshold. Department sizes are skewed, so per-department
 work is either a combinable aggregate (partial results merged before the
 shuffle), a WindowGroupLimit top-n, or split into salted sub-groups.
 """
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import udfs
 from logweave.operators.grouping import cogroup_lists, sorted_values
-from logweave.operators.joins import inner_keep_both, lookup, maybe_broadcast, nested_pairs
+from logweave.operators.joins import inner_keep_both, lookup, nested_pairs
 from logweave.operators.partitions import tag_partition
 from logweave.operators.ranking import top_k, top_n_per_group, with_position
 from logweave.operators.sampling import assign_parts, exact_sample, with_uniform
@@ -22,7 +21,7 @@ from logweave.session import run_folder
 from logweave.sources import files, jdbc
 from logweave.tables import read_table
 
-SALT_BUCKETS = 64
+ROWS_PER_BLOCK = 100_000
 
 
 def _emp(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +100,7 @@ def dept_salary_stats(spark: SparkSession, root: str) -> DataFrame:
         F.avg("salary").alias("avg_salary"), F.sum("salary").alias("total_salary"),
         F.max("salary").alias("max_salary"), F.min("salary").alias("min_salary"),
         F.count("name").alias("employee_count"))
-    return stats.join(maybe_broadcast(_dept(spark, root)), "dept_id", "inner") \
+    return stats.join(_dept(spark, root), "dept_id", "inner") \
         .select("dept_id", "dept_name", "avg_salary", "total_salary", "max_salary", "min_salary", "employee_count")
 
 
@@ -116,7 +115,7 @@ GROUP BY e.dept_id, d.dept_name
 def dept_salary_totals_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Total salary per department name, largest first (NULL totals last)."""
     totals = _emp(spark, root).groupBy("dept_id").agg(F.sum("salary").alias("total_salary"))
-    return (totals.join(maybe_broadcast(_dept(spark, root)), "dept_id", "inner")
+    return (totals.join(_dept(spark, root), "dept_id", "inner")
             .select("dept_name", "total_salary")
             .orderBy(F.col("total_salary").desc_nulls_last(), F.col("dept_name").asc()))
 
@@ -184,16 +183,17 @@ SELECT CAST(sum(salary) AS BIGINT) AS total_salary, CAST(5 + coalesce(sum(salary
 def row_count_udaf(spark: SparkSession, root: str) -> DataFrame:
     """Salaries per department counted by the registered ``row_count`` aggregate (NULLs included).
 
-    The aggregate runs over (dept_id, salt) sub-groups so no task holds a whole
-    skewed department; the partial counts are summed per department.
+    The aggregate runs over blocks of consecutive rows of a department, so no group
+    grows with the table; the blocks' counts are summed per department.
     """
     udfs.register(spark)
-    _emp(spark, root).createOrReplaceTempView("employees_for_row_count")
-    rows = spark.sql(f"""
+    rows = _emp(spark, root).withColumn("block", F.expr(f"monotonically_increasing_id() div {ROWS_PER_BLOCK}"))
+    rows.createOrReplaceTempView("employees_for_row_count")
+    rows = spark.sql("""
         SELECT dept_id, CAST(sum(part_rows) AS BIGINT) AS salary_rows FROM (
           SELECT dept_id, row_count(salary) AS part_rows
           FROM employees_for_row_count
-          GROUP BY dept_id, pmod(xxhash64(emp_id), {SALT_BUCKETS}))
+          GROUP BY dept_id, block)
         GROUP BY dept_id""")
     values = spark.sql("SELECT dept_id, count(salary) AS salary_values FROM employees_for_row_count GROUP BY dept_id")
     joined = rows.join(values, rows["dept_id"].eqNullSafe(values["dept_id"]))
@@ -353,27 +353,15 @@ def partition_tagged_rows(spark: SparkSession, root: str, partitions: int = 4) -
 
 
 def partitionwise_user_code(spark: SparkSession, root: str) -> DataFrame:
-    """User code over each partition: a department lookup from a broadcast map and a per-partition counter.
-
-    The department map is a proven-small dimension sent once per executor as
-    a broadcast variable; the counter restarts in every partition.
-    """
-    depts = _dept(spark, root)
-    if depts.limit(100_001).count() > 100_000:
-        raise ValueError("department map too large to broadcast")
-    names = spark.sparkContext.broadcast({r.dept_id: r.dept_name for r in depts.collect()})
-
+    """User code over each partition of the employees with their department names: a counter per partition."""
     def per_partition(batches):
         seen = 0
-        lookup_names = names.value
         for pdf in batches:
-            out = pdf[["emp_id", "dept_id"]].copy()
-            out["dept_name"] = pdf["dept_id"].map(lookup_names)
-            out["partition_row"] = range(seen + 1, seen + 1 + len(pdf))
+            yield pdf.assign(partition_row=range(seen + 1, seen + 1 + len(pdf)))
             seen += len(pdf)
-            yield out
 
-    return _emp(spark, root).select("emp_id", "dept_id").mapInPandas(
+    named = lookup(_emp(spark, root).select("emp_id", "dept_id"), _dept(spark, root), "dept_id")
+    return named.select("emp_id", "dept_id", "dept_name").mapInPandas(
         per_partition, "emp_id bigint, dept_id string, dept_name string, partition_row bigint")
 
 

@@ -34,7 +34,7 @@ def names_in_both(spark: SparkSession, root: str) -> DataFrame:
 def listed_names_never_seen(spark: SparkSession, root: str) -> DataFrame:
     """Distinct listed names that no valid visit carries."""
     visits = parse_visits(read_table(spark, root, "visit_lines")).select("name")
-    return read_table(spark, root, "blacklist").select("name").subtract(visits)
+    return read_table(spark, root, "blacklist").select("name").subtract(visits.distinct())
 
 
 def visit_and_blacklist_names(spark: SparkSession, root: str) -> DataFrame:

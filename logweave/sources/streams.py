@@ -42,17 +42,9 @@ def decode_kafka(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 
 
-def socket_lines(spark: SparkSession, host: str, port: int, with_arrival: bool = True) -> DataFrame:
-    """Lines from a TCP socket as (arrival_ts, line)."""
-    df = (spark.readStream.format("socket").option("host", host).option("port", port)
-          .option("includeTimestamp", with_arrival).load())
-    cols = [F.col("timestamp").alias("arrival_ts")] if with_arrival else []
-    return df.select(*cols, F.col("value").alias("line"))
-
-
 def folder_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Text files appearing in ``folder`` as lines; files already present are read first."""
-    reader = spark.readStream.schema("value string")
+    reader = spark.readStream.schema("value string").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder).withColumnRenamed("value", "line")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.layouts import NEWS_MESSAGE
-from logweave.plans.news import BATCH_SECONDS, parse_messages
+from logweave.plans.news import BATCH_SECONDS, batch_page_pv, parse_messages, with_batch
 from logweave.session import run_folder
-from logweave.streaming.sinks import batch_log, ensure_folder, latest_by_key, run_available
+from logweave.streaming.sinks import batch_log, ensure_folder, latest_by_key, read_batch_log, run_available
+from logweave.streaming.windows import bounded
 from logweave.tables import stream_table
 
 EVENT_COLUMNS = ["msg_id", "kpartition", "koffset", "cdate", "ts_ms", "userid", "pageid", "section", "action"]
@@ -114,11 +115,23 @@ def start_page_pv_per_batch(messages: DataFrame, work: str, emit: str = "update"
                   batch_log(f"{work}/out"), available_now, processing_time)
 
 
+def page_pv_writer(out: str):
+    """foreachBatch: count the views of one micro-batch per arrival batch, date and page, and log them under its id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_log(out)(batch_page_pv(with_batch(parse_messages(batch))), batch_id)
+    return write
+
+
 def news_stream_page_pv(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Run the per-batch page-view stream over the topic and return each batch's counts."""
+    """Views per five-second arrival batch, date and page, however late a message is delivered.
+
+    Micro-batches are counted on their own, without state; their counts are added up on reading.
+    """
     work = work or run_folder(spark, "news-page-pv")
-    run_available(start_page_pv_per_batch(stream_table(spark, root, "news_messages"), work))
-    return latest_by_key(spark, f"{work}/out", PAGE_PV_SCHEMA, ["batch_start", "cdate", "pageid"])
+    run_available(_start(stream_table(spark, root, "news_messages"), "news_page_pv", f"{work}/checkpoint", "append",
+                         page_pv_writer(f"{work}/out")))
+    return (read_batch_log(spark, f"{work}/out", PAGE_PV_SCHEMA).groupBy("batch_start", "cdate", "pageid")
+            .agg(F.sum("pv_count").alias("pv_count")))
 
 
 # ----------------------------------------------------- running totals
@@ -168,7 +181,7 @@ def _batch_window(df: DataFrame) -> DataFrame:
     return df.withColumn("_b", F.window("arrival_ts", f"{BATCH_SECONDS} seconds"))
 
 
-def batch_metric_stream(messages: DataFrame, metric: str, late: str = "1 minute") -> DataFrame:
+def batch_metric_stream(messages: DataFrame, metric: str, late: str | None = None) -> DataFrame:
     """One per-batch topic metric as a streaming aggregation on five-second arrival batches.
 
     ``metric`` is one of page_pv, page_uv, registrations, section_pv or
@@ -176,10 +189,10 @@ def batch_metric_stream(messages: DataFrame, metric: str, late: str = "1 minute"
     reader) first and counting the survivors, so no per-group set is kept.
     """
     if metric == "messages":
-        counts = _batch_window(messages.withWatermark("arrival_ts", late)).groupBy("_b") \
+        counts = _batch_window(bounded(messages, "arrival_ts", late)).groupBy("_b") \
             .agg(F.count(F.lit(1)).alias("msg_count"))
         return counts.select(F.col("_b.start").alias("batch_start"), "msg_count")
-    events = _batch_window(parse_messages(messages).withWatermark("arrival_ts", late))
+    events = _batch_window(bounded(parse_messages(messages), "arrival_ts", late))
     views = events.where(F.col("action") == "view")
     if metric == "page_pv":
         keys, out, src = ["cdate", "pageid"], "pv_count", views

@@ -1,8 +1,9 @@
 """Sliding-window counts over live streams, and rankings of the counted windows.
 
 Counting is a streaming aggregation on ``window(ts, length, slide)`` plus the
-keys, with a watermark on ``ts`` so a window's state is released once
-arrivals have moved ``late`` past its end. Changed counts are written each
+keys. Every row counts, however late. A stream without end should set ``late``:
+a window's state is then released, and rows for it discarded, once ``ts`` has moved
+that far past its end. Changed counts are written each
 batch (update mode) to an idempotent batch log; the latest row per
 (window, keys) is the window's count. Ranking needs a window's full set of
 keys, so it runs on that table, not on update-mode output.
@@ -23,10 +24,15 @@ from logweave.streaming.sinks import batch_log, latest_by_key, run_available
 from logweave.tables import stream_table
 
 
+def bounded(events: DataFrame, ts: str, late: str | None) -> DataFrame:
+    """``events`` with a watermark, or unchanged so that rows count however late they come."""
+    return events.withWatermark(ts, late) if late else events
+
+
 def windowed_counts(events: DataFrame, ts: str, length: str, slide: str, keys: list[str], count_col: str,
-                    late: str) -> DataFrame:
-    """Streaming rows per (sliding window of ``ts``, keys), state bounded by a watermark."""
-    counts = (events.withWatermark(ts, late)
+                    late: str | None = None) -> DataFrame:
+    """Streaming rows per (sliding window of ``ts``, keys)."""
+    counts = (bounded(events, ts, late)
               .groupBy(F.window(ts, length, slide).alias("_w"), *keys)
               .agg(F.count(F.lit(1)).alias(count_col)))
     return counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
@@ -34,7 +40,7 @@ def windowed_counts(events: DataFrame, ts: str, length: str, slide: str, keys: l
 
 
 def run_windowed_counts(spark: SparkSession, events: DataFrame, ts: str, length: str, slide: str,
-                        keys: dict[str, T.DataType], count_col: str, work: str, late: str,
+                        keys: dict[str, T.DataType], count_col: str, work: str, late: str | None = None,
                         available_now: bool = True, processing_time: str = "5 seconds") -> DataFrame:
     """Run ``windowed_counts`` into a batch log under ``work`` and return the counted windows."""
     counts = windowed_counts(events, ts, length, slide, list(keys), count_col, late)
@@ -52,7 +58,7 @@ def run_windowed_counts(spark: SparkSession, events: DataFrame, ts: str, length:
 
 
 def search_window_counts_stream(spark: SparkSession, root: str, work: str | None = None,
-                                late: str = "1 minute") -> DataFrame:
+                                late: str | None = None) -> DataFrame:
     """Search keywords per 6 s / 4 s arrival window, counted by a stream."""
     work = work or run_folder(spark, "search-windows")
     keywords = search_keywords(stream_table(spark, root, "search_lines"))
@@ -67,7 +73,7 @@ def search_window_top3_stream(spark: SparkSession, root: str, work: str | None =
         .select("window_start", "window_end", "keyword", "search_count", "rank_no")
 
 
-def top_products_stream(spark: SparkSession, root: str, work: str | None = None, late: str = "1 minute") -> DataFrame:
+def top_products_stream(spark: SparkSession, root: str, work: str | None = None, late: str | None = None) -> DataFrame:
     """Top three products per (1 min / 10 s arrival window, category), counted by a stream."""
     work = work or run_folder(spark, "product-windows")
     hits = PRODUCT_HIT.parse(stream_table(spark, root, "product_hits"), keep=("arrival_ts",))
@@ -77,7 +83,7 @@ def top_products_stream(spark: SparkSession, root: str, work: str | None = None,
         .select("window_start", "window_end", "category", "product", "click_count", "rank_no")
 
 
-def hot_lines_stream(spark: SparkSession, root: str, work: str | None = None, late: str = "1 minute",
+def hot_lines_stream(spark: SparkSession, root: str, work: str | None = None, late: str | None = None,
                      ascending: bool = False) -> DataFrame:
     """Top three whole lines per 10 s / 5 s arrival window, counted by a stream."""
     work = work or run_folder(spark, "line-windows")
@@ -89,7 +95,7 @@ def hot_lines_stream(spark: SparkSession, root: str, work: str | None = None, la
 
 
 def arrival_word_windows_stream(spark: SparkSession, root: str, work: str | None = None,
-                                late: str = "10 minutes") -> DataFrame:
+                                late: str | None = None) -> DataFrame:
     """Words per 10 min / 5 min arrival window, counted by a stream."""
     work = work or run_folder(spark, "word-windows")
     tokens = exploded_words(stream_table(spark, root, "text_lines"), keep=("arrival_ts",))
@@ -97,13 +103,14 @@ def arrival_word_windows_stream(spark: SparkSession, root: str, work: str | None
                                {"word": T.StringType()}, "word_count", work, late)
 
 
-def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str, late: str) -> dict[str, DataFrame]:
+def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str,
+                 late: str | None = None) -> dict[str, DataFrame]:
     """The usual window forms of one stream, each a streaming DataFrame.
 
     rows: the rows with their windows; count: rows per window; total: the
     sum of ``value`` per window; by_value: rows per (window, value).
     """
-    marked = events.withWatermark(ts, late)
+    marked = bounded(events, ts, late)
     per_window = marked.groupBy(F.window(ts, length, slide).alias("_w"))
     start_end = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")]
     return {

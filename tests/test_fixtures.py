@@ -29,65 +29,64 @@ def lines(root, name, texts):
 
 
 def test_people_filters_and_age_groups(spark, scratch):
-    employees(scratch, [(1, "Michael", "d1", 10, None), (2, "Andy", "d1", 20, 30), (3, "Justin", "d2", 30, 19)])
+    employees(scratch, [(1, "Oda", "d1", 10, None), (2, "Pim", "d1", 20, 41), (3, "Rue", "d2", 30, 17)])
     assert [r.age_next for r in people.employee_age_next_year(spark, scratch).orderBy("emp_id").collect()] == \
-        [None, 31, 20]
-    assert [r.name for r in people.employees_older_than(spark, scratch).collect()] == ["Andy"]
-    assert [r.label for r in people.employees_age_between(spark, scratch).collect()] == ["Name: Justin"]
+        [None, 42, 18]
+    assert [r.name for r in people.employees_older_than(spark, scratch).collect()] == ["Pim"]
+    assert [r.label for r in people.employees_age_between(spark, scratch).collect()] == ["Name: Rue"]
     assert {r.age: r.employee_count for r in people.employee_age_counts(spark, scratch).collect()} == \
-        {19: 1, 30: 1, None: 1}
+        {17: 1, 41: 1, None: 1}
 
 
 def test_top_salaries_per_department(spark, scratch):
-    employees(scratch, [(1, "cherry", "dept1", 2000, 1), (2, "anny", "dept1", 2200, 1), (3, "wang", "dept1", 2500, 1),
-                        (4, "lili", "dept2", 2100, 1), (5, "zhang", "dept2", 2400, 1)])
+    employees(scratch, [(1, "Ilse", "north", 3100, 1), (2, "Bram", "north", 2750, 1), (3, "Tove", "north", 2750, 1),
+                        (4, "Kai", "south", 1900, 1), (5, "Noor", "south", 4050, 1)])
     got = [(r.dept_id, r.rank_no, r.name) for r in
            people.dept_top_salaries(spark, scratch).orderBy("dept_id", "rank_no").collect()]
-    assert got == [("dept1", 1, "wang"), ("dept1", 2, "anny"), ("dept1", 3, "cherry"),
-                   ("dept2", 1, "zhang"), ("dept2", 2, "lili")]
+    assert got == [("north", 1, "Ilse"), ("north", 2, "Bram"), ("north", 3, "Tove"),
+                   ("south", 1, "Noor"), ("south", 2, "Kai")]
 
 
 def test_top3_and_secondary_sort(spark, scratch):
-    rows = [(i, "x", "d", s, 1) for i, s in enumerate([23, 12, 56, 44, 23, 99, 13, 57])]
+    rows = [(i, "x", "d", s, 1) for i, s in enumerate([310, 45, 310, 72, 208, 9])]
     employees(scratch, rows)
-    assert [r.salary for r in people.top3_salaries(spark, scratch).orderBy("rank_no").collect()] == [99, 57, 56]
-    scores = [("class1", 67), ("class1", 78), ("class1", 99), ("class2", 89), ("class2", 90), ("class3", 34),
-              ("class3", 89)]
+    assert [r.salary for r in people.top3_salaries(spark, scratch).orderBy("rank_no").collect()] == [310, 310, 208]
+    scores = [("blue", 12), ("amber", 31), ("blue", 70), ("coral", 5), ("amber", 31), ("coral", 64)]
     employees(scratch, [(i, "s", c, v, 1) for i, (c, v) in enumerate(scores)])
     got = [r.salary for r in people.employees_secondary_sort(spark, scratch).orderBy("seq").collect()]
-    assert got == [89, 34, 90, 89, 99, 78, 67]
+    assert got == [64, 5, 70, 12, 31, 31]
 
 
 def test_shared_factor_and_observed_total(spark, scratch):
-    employees(scratch, [(i, "n", "d", s, 1) for i, s in enumerate([1, 2, 3, 4])])
-    assert sorted(r.salary_scaled for r in people.salary_scaled(spark, scratch).collect()) == [10, 20, 30, 40]
+    employees(scratch, [(i, "n", "d", s, 1) for i, s in enumerate([6, 11, 20])])
+    assert sorted(r.salary_scaled for r in people.salary_scaled(spark, scratch).collect()) == [60, 110, 200]
     row = people.salary_grand_total(spark, scratch).first()
-    assert (row.total_salary, row.metric_total, row.employee_count) == (10, 15, 4)
+    assert (row.total_salary, row.metric_total, row.employee_count) == (37, 42, 3)
 
 
 def test_join_multiplies_repeated_keys(spark):
-    left = spark.createDataFrame([(k, f"l{i}") for i, k in enumerate([1, 1, 2, 3, 4])], "k int, lv string")
-    right = spark.createDataFrame([(k, f"r{i}") for i, k in enumerate([1, 1, 2, 3, 4])], "rk int, rv string")
+    left = spark.createDataFrame([(k, f"l{i}") for i, k in enumerate([7, 7, 7, 9])], "k int, lv string")
+    right = spark.createDataFrame([(k, f"r{i}") for i, k in enumerate([7, 7, 9, 5])], "rk int, rv string")
     got = inner_keep_both(left, right, "k", "rk").collect()
-    assert len(got) == 7 and sum(1 for r in got if r.k == 1) == 4
+    assert len(got) == 7 and sum(1 for r in got if r.k == 7) == 6
 
 
 def test_cogroup_one_key_both_lists(spark):
-    left = spark.createDataFrame([(2, "leo"), (2, "leo1")], "k int, v string")
-    right = spark.createDataFrame([(2, "88"), (2, "90"), (2, "55"), (2, "78")], "k int, w string")
+    left = spark.createDataFrame([(5, "fern"), (5, "moss")], "k int, v string")
+    right = spark.createDataFrame([(5, "3"), (5, "21"), (5, "17")], "k int, w string")
     got = cogroup_lists(left, right, "k", "v", "w", "names", "scores").collect()
-    assert [(r.k, r.names, r.scores) for r in got] == [(2, ["leo", "leo1"], ["55", "78", "88", "90"])]
+    assert [(r.k, r.names, r.scores) for r in got] == [(5, ["fern", "moss"], ["17", "21", "3"])]
 
 
 def test_word_count_and_intersection(spark, scratch):
-    lines(scratch, "text_lines", ["hadoop spark", "spark hive"])
+    lines(scratch, "text_lines", ["plum pear", "pear fig pear"])
     assert {r.word: r.word_count for r in words.word_count(spark, scratch).collect()} == \
-        {"hadoop": 1, "spark": 2, "hive": 1}
-    lines(scratch, "visit_lines", ["2024-03-01 cherry", "2024-03-01 herry", "2024-03-01 leo"])
-    table(scratch, "blacklist", [{"name": "ben", "flag": True}, {"name": "cherry", "flag": False}],
+        {"plum": 1, "pear": 3, "fig": 1}
+    lines(scratch, "visit_lines", ["2024-03-01 wanda", "2024-03-01 otis"])
+    table(scratch, "blacklist", [{"name": "ulla", "flag": True}, {"name": "otis", "flag": False}],
           pa.schema([("name", pa.string()), ("flag", pa.bool_())]))
-    assert [r.name for r in visits.names_in_both(spark, scratch).collect()] == ["cherry"]
-    assert [r.name for r in visits.listed_names_never_seen(spark, scratch).collect()] == ["ben"]
+    assert [r.name for r in visits.names_in_both(spark, scratch).collect()] == ["otis"]
+    assert [r.name for r in visits.listed_names_never_seen(spark, scratch).collect()] == ["ulla"]
 
 
 def test_event_windows_of_two_words(spark, scratch):

@@ -149,3 +149,11 @@ def test_exact_visitor_method_matches_sql(spark):
         SELECT cdate, pageid, count(DISTINCT userid) + max(CASE WHEN userid IS NULL THEN 1 ELSE 0 END)
         FROM news_log WHERE action = 'view' GROUP BY cdate, pageid""")
     assert_same_rows(spark_rows(got), want)
+
+
+def test_a_day_without_views_loses_its_old_rows(spark, scratch):
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    log = spark.createDataFrame([(days[0], 5, "view"), (days[1], 6, "view")], "cdate date, pageid long, action string")
+    news.write_page_pv_days(log, scratch + "/days")
+    news.write_page_pv_days(log.where("pageid = 6"), scratch + "/days", [days[0]])
+    assert [tuple(r) for r in spark.read.parquet(scratch + "/days").select("cdate", "pageid", "pv_count").collect()] == [(days[1], 6, 1)]

@@ -1,5 +1,6 @@
 import pytest
 
+from logweave.operators.sampling import assign_parts
 from logweave.plans import people
 from tests.helpers import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
@@ -78,3 +79,17 @@ def test_partition_tools_keep_rows(spark):
     assert len(tagged) == n and {t.part_after for t in tagged} <= {1, 2, 3} and min(t.part_before for t in tagged) >= 1
     mapped = people.partitionwise_user_code(spark, root).collect()
     assert len(mapped) == n and min(m.partition_row for m in mapped) == 1
+
+
+def test_split_follows_its_weights(spark):
+    rows = spark.range(200_000)
+    for seed in (1, 2, 3):
+        sizes = {r.part_no: r["count"] for r in assign_parts(rows, [2, 5, 1], seed).groupBy("part_no").count().collect()}
+        for part, p in enumerate((2 / 8, 5 / 8, 1 / 8)):
+            assert abs(sizes[part] - 200_000 * p) <= 5 * (200_000 * p * (1 - p)) ** 0.5
+
+
+def test_partition_code_sees_department_names(spark):
+    root = data_root("sf0.001")
+    named = {(r.emp_id, r.dept_name) for r in people.employee_department_lookup(spark, root).collect()}
+    assert {(r.emp_id, r.dept_name) for r in people.partitionwise_user_code(spark, root).collect()} == named

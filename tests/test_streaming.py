@@ -333,3 +333,17 @@ def test_folder_counts_leave_caller_session_settings(spark, scratch):
     assert (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")) == before
     got = sorted((r.word, r.word_count) for r in swords.read_folder_word_counts(spark, work).collect())
     assert got == [("x", 2), ("y", 1)]
+
+
+def test_page_views_count_messages_older_than_the_last_run(spark, scratch):
+    feed, work = scratch + "/feed", scratch + "/work"
+    view = "2024-03-01 1709251244262 7 100 sport view"
+
+    def message(i, arrival):
+        return {"msg_id": i, "topic": "news-access", "kpartition": 0, "koffset": i, "arrival_ts": arrival, "value": view}
+
+    write_part(feed, "news_messages", 1, [message(1, T0 + dt.timedelta(minutes=30))], MESSAGES)
+    snews.news_stream_page_pv(spark, feed, work).collect()
+    write_part(feed, "news_messages", 2, [message(2, T0), message(3, T0 + dt.timedelta(minutes=30))], MESSAGES)
+    counts = {r.batch_start: r.pv_count for r in snews.news_stream_page_pv(spark, feed, work).collect()}
+    assert counts == {T0.replace(tzinfo=None): 1, (T0 + dt.timedelta(minutes=30)).replace(tzinfo=None): 2}
