@@ -27,10 +27,12 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line that has words: ``doc_id, text_hash, at, words, leaf``."""
+    """Every line that has words: ``doc_id, text_hash, at, line, leaf``."""
+    leading = f"{WORD}(?:[\\x20\\x09-\\x0D]+{WORD}){{0,{depth - 1}}}"
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("words", _words(F.col("line"))).where(F.size("words") > 0)
-            .select("doc_id", "text_hash", "at", "words", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf")))
+            .withColumn("n_words", F.regexp_count("line", F.lit(WORD))).where("n_words > 0")
+            .select("doc_id", "text_hash", "at", "line",
+                    F.xxhash64("n_words", _words(F.regexp_extract("line", leading, 0))).alias("leaf")))
 
 
 def _in_many_documents(lines: DataFrame, key: str, least_docs: int) -> DataFrame:
@@ -43,8 +45,9 @@ def _in_many_documents(lines: DataFrame, key: str, least_docs: int) -> DataFrame
 
 def recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST_DOCS, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to drop: ``doc_id, text_hash, at`` with ``at`` an array of line numbers from 0."""
-    leaves = staged(_in_many_documents(_lines(docs, depth).drop("words"), "leaf", least_docs).select("leaf"), "busy-leaves")
-    lines = staged(_lines(docs, depth).join(leaves, "leaf"), "busy-lines")
+    leaves = staged(_in_many_documents(_lines(docs, depth).drop("line"), "leaf", least_docs).select("leaf"), "busy-leaves")
+    lines = staged(_lines(docs, depth).join(leaves, "leaf").select("doc_id", "text_hash", "at", "leaf", _words(F.col("line")).alias("words")),
+                   "busy-lines")
     places = lines.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
     common = (places.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
               .select("leaf", "place", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.word")).otherwise(VARIABLE).alias("word")))
