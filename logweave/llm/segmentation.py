@@ -16,8 +16,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,8 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 BATCH_CHARS = 1_500_000
 FALLBACK = -16.0  # log weight of a byte
-NEAR_STEPS = 100
+HASH_BITS = 20
+NEAR_STEPS = 500
 NO_SHARE = -45.0  # log of a share that double precision can't add to 1
 SPACE = "▁"
 ESCAPED = "\ud800"  # stands for a SPACE character that is in the text itself; can't occur in one
@@ -51,6 +54,11 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return (_mixed(keys) >> _U(11)).astype(np.float64) / (1 << 53)
 
 
+def _n_bytes(codes: np.ndarray) -> np.ndarray:
+    """Bytes of characters in UTF-8."""
+    return 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+
+
 class Pieces:
     """A model's vocabulary as a trie in arrays.
 
@@ -66,7 +74,7 @@ class Pieces:
         ranks = bool(np.all(scores[usable] == np.round(scores[usable])))
         self.weight = -np.log(np.maximum(-scores, 0) + 3.0) if ranks else scores
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        self.bytes = [b""] * size
+        self.bytes = np.full(size, b"", object)
         for byte, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([byte])
         nodes, edges, ends = {"": 0}, {}, {}
@@ -77,13 +85,33 @@ class Pieces:
                 node = nodes.setdefault(piece[:end], len(nodes))
                 edges[nodes[piece[:end - 1]] << 21 | ord(piece[end - 1])] = node
             ends[node] = i
-        self.keys = np.array(sorted(edges))
-        self.child = np.array([edges[key] for key in self.keys.tolist()])
+        # the trie's edges by a hash of node and character; ``bucket`` says where each hash begins
+        keys = np.fromiter(edges, np.int64)
+        hashed = self._hashed(keys)
+        order, sizes = np.argsort(hashed, kind="stable"), np.bincount(hashed, minlength=1 << HASH_BITS)
+        self.bucket, self.longest = np.cumsum(sizes) - sizes, int(sizes.max())
+        self.keys = np.append(keys[order], np.full(self.longest, -1))
+        self.child = np.fromiter(edges.values(), np.int64)[order]
         self.piece = np.full(len(nodes), -1)
         self.piece[list(ends)] = list(ends.values())
 
+    @staticmethod
+    def _hashed(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(_U) * _U(0x9E3779B97F4A7C15) >> _U(64 - HASH_BITS)).view(np.int64)
+
+    def step(self, nodes: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``nodes`` have a child for their character, and these children."""
+        keys = nodes << 21 | chars
+        at = self.bucket[self._hashed(keys)]
+        known = self.keys[at] == keys
+        for _ in range(self.longest - 1):
+            rest = np.flatnonzero(~known)
+            at[rest] += 1
+            known[rest] = self.keys[at[rest]] == keys[rest]
+        return known, self.child[at[known]]
+
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return b"".join(self.bytes[ids].tolist()).decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -92,90 +120,95 @@ def pieces(path: str) -> Pieces:
 
 
 class Lattice:
-    """The segmentation lattices of distinct words, joined end to end; a state is a place in a word."""
+    """The segmentation lattices of distinct words, joined end to end; a state is a place in a word.
+
+    Edges stand together by state, longest piece first.
+    """
 
     def __init__(self, words: list[str], vocabulary: Pieces):
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        self.chars = chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        self.vocabulary = vocabulary
         lengths = np.array([len(word) for word in words])
         ends = np.cumsum(lengths)
-        self.first, self.end = ends - lengths, np.repeat(ends, lengths)
+        self.first, end = ends - lengths, np.repeat(ends, lengths)
+        left = end - np.arange(len(chars))
+        self.n_edges = n_edges = np.zeros(len(chars), np.int64)
         place, node = np.arange(len(chars)), np.zeros(len(chars), np.int64)
-        starts, stops, ids = [], [], []
+        found = []
         reach = 0
         while len(place):
-            key = node << 21 | chars[place + reach]
-            at = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-            known = vocabulary.keys[at] == key
-            place, node = place[known], vocabulary.child[at[known]]
+            known, node = vocabulary.step(node, chars[place + reach])
+            place = place[known]
             reach += 1
-            whole = vocabulary.piece[node] >= 0
-            starts.append(place[whole])
-            stops.append(place[whole] + reach)
-            ids.append(vocabulary.piece[node[whole]])
+            piece = vocabulary.piece[node]
+            whole = piece >= 0
+            starts, ids = place[whole], piece[whole]
             if reach == 1:  # characters that are no piece are spelt in bytes
-                missing = np.ones(len(chars), bool)
-                missing[place[whole]] = False
-                spelt = np.flatnonzero(missing)
-                starts.append(spelt)
-                stops.append(spelt + 1)
-                ids.append(np.full(len(spelt), -1))
-            more = place + reach < self.end[place]
+                ids_at = np.full(len(chars), -1)
+                ids_at[starts] = ids
+                starts, ids = np.arange(len(chars)), ids_at
+            found.append((starts, ids, n_edges[starts], reach))
+            n_edges[starts] += 1
+            more = left[place] > reach
             place, node = place[more], node[more]
-        start, stop, piece = map(np.concatenate, (starts, stops, ids))
-        left = self.end[start] - start
-        order = np.lexsort((start, left))
-        start, self.stop, piece, left = start[order], stop[order], piece[order], left[order]
-        codes = chars[start]
-        n_bytes = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-        n_bytes[codes == ord(ESCAPED)] = 3
-        weight = np.where(piece >= 0, vocabulary.weight[piece], FALLBACK * n_bytes)
+        # states by their distance from the word's end
+        order = np.argsort(left.astype(np.min_scalar_type(int(left.max()))), kind="stable")
+        sizes = n_edges[order]
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        self.edges_of = np.empty(len(chars), np.int64)
+        self.edges_of[order] = cuts[:-1]
+        last = self.edges_of + n_edges - 1
+        self.start, self.stop, self.piece = np.repeat(order, sizes), np.empty(cuts[-1], np.int64), np.empty(cuts[-1], np.int64)
+        for starts, ids, nth, reach in found:
+            at = last[starts] - nth
+            self.stop[at], self.piece[at] = starts + reach, ids
+        weight = vocabulary.weight[self.piece]
+        spelt = np.flatnonzero(self.piece < 0)
+        weight[spelt] = FALLBACK * _n_bytes(chars[self.start[spelt]])
         # total weight of the paths from each state to its word's end, shortest distance first
-        state = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
-        bounds = np.searchsorted(left[state], np.arange(1, left[-1] + 2))
+        self.done = self.stop == end[self.start]
         total = np.zeros(len(chars) + 1)
-        done = self.stop == self.end[start]
+        bounds = np.cumsum(np.bincount(left))
         for a, b in zip(bounds, bounds[1:]):
-            if a < b:
-                low, high = state[a], state[b] if b < len(state) else len(start)
-                weight[low:high] += np.where(done[low:high], 0.0, total[self.stop[low:high]])
-                total[start[state[a:b]]] = np.logaddexp.reduceat(weight[low:high], state[a:b] - low)
-        self.log_p = weight - total[start]
+            low, high = cuts[a], cuts[b]
+            weight[low:high] += np.where(self.done[low:high], 0.0, total[self.stop[low:high]])
+            total[order[a:b]] = np.logaddexp.reduceat(weight[low:high], cuts[a:b] - low)
+        self.log_p = weight - total[self.start]
         share = np.cumsum(np.exp(self.log_p))
-        rank = np.zeros(len(chars), np.int64)
-        rank[start[state]] = np.arange(len(state))
-        before = np.concatenate([[0.0], share])[state]
-        sizes = np.diff(np.append(state, len(start)))
-        self.state = np.arange(len(state)).repeat(sizes)
-        self.limit = self.state + np.minimum(share - before.repeat(sizes), 1.0)
-        self.limit[state + sizes - 1] = np.arange(1, len(state) + 1)
-        self.rank, self.edges_of, self.n_edges, self.done = rank, state, sizes, done
-        # piece ids of each edge, end to end
-        self.n_ids = np.where(piece >= 0, 1, n_bytes)
-        self.ids_at = np.cumsum(self.n_ids) - self.n_ids
-        self.ids = np.repeat(piece, self.n_ids)
-        for code in np.unique(codes[piece < 0]):
-            spelt = vocabulary.byte_ids[list((SPACE if code == ord(ESCAPED) else chr(code)).encode())]
-            at = self.ids_at[(piece < 0) & (codes == code)]
-            for i, byte in enumerate(spelt):
-                self.ids[at + i] = byte
+        self.limit = share - np.concatenate([[0.0], share])[cuts[:-1]].repeat(sizes)
+        self.limit[last] = 1.0
 
     def walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sample a path from each state to its word's end: edges in order, and each edge's place in ``states``."""
-        active, found, owner = np.arange(len(states)), [], []
+        active, found, steps = np.arange(len(states)), [], np.zeros(len(states), np.int64)
         while len(active):
             keys = keys + _U(0x9E3779B97F4A7C15)
-            edge = np.searchsorted(self.limit, self.rank[states] + _uniform(keys), "right")
-            found.append(edge)
-            owner.append(active)
+            drawn, edge = _uniform(keys), self.edges_of[states]
+            beyond = np.flatnonzero(drawn >= self.limit[edge])
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[drawn[beyond] >= self.limit[edge[beyond]]]
+            found.append((active, edge))
+            steps[active] += 1
             on = ~self.done[edge]
             active, states, keys = active[on], self.stop[edge[on]], keys[on]
-        edges, owners = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (found, owner))
-        order = np.argsort(owners, kind="stable")
-        return edges[order], owners[order]
+        first = np.cumsum(steps) - steps
+        edges = np.empty(steps.sum(), np.int64)
+        for nth, (owners, edge) in enumerate(found):
+            edges[first[owners] + nth] = edge
+        return edges, np.repeat(np.arange(len(steps)), steps)
 
     def ids_of(self, edges: np.ndarray) -> np.ndarray:
-        n = self.n_ids[edges]
-        return self.ids[np.repeat(self.ids_at[edges] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        ids = self.piece[edges]
+        spelt = ids < 0
+        if spelt.any():
+            codes = self.chars[self.start[edges[spelt]]]
+            n = np.ones(len(ids), np.int64)
+            n[spelt] = _n_bytes(codes)
+            text = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").replace(ESCAPED, SPACE)
+            ids = np.repeat(ids, n)
+            ids[ids < 0] = self.vocabulary.byte_ids[np.frombuffer(text.encode(), np.uint8)]
+        return ids
 
 
 class Search:
@@ -193,7 +226,7 @@ class Search:
 
     def _draw(self) -> float:
         self.draws += 1
-        return float(_uniform(np.array([self.key + self.draws & (1 << 64) - 1], _U))[0]) or 0.5 ** 53
+        return (xxhash.xxh64_intdigest(self.draws.to_bytes(8, "little"), self.key) >> 11 or 1) / (1 << 53)
 
     def _push(self, path: tuple, start: int, tried: dict[int, list[int]], bound: float) -> None:
         lattice = self.lattice
@@ -204,7 +237,7 @@ class Search:
             reached = np.concatenate([[0.0], np.cumsum(log_p)])
             if reached[-1] < NO_SHARE:
                 break
-        others = lattice.n_edges[lattice.state[edges]] - 1
+        others = lattice.n_edges[lattice.start[edges]] - 1
         rest = -np.expm1(log_p)
         for step, gone in tried.items():
             if step - start < len(edges):
@@ -225,8 +258,9 @@ class Search:
             noisy, _, path, start, tried, mass = heapq.heappop(self.queue)
             share = np.cumsum(mass)
             step = start + min(int(np.searchsorted(share, self._draw() * share[-1], "right")), int(np.flatnonzero(mass)[-1]))
-            first = self.lattice.edges_of[state := self.lattice.state[path[0][step]]]
-            free = np.setdiff1d(np.arange(first, first + self.lattice.n_edges[state]), [path[0][step], *tried.get(step, [])])
+            first = self.lattice.edges_of[state := self.lattice.start[path[0][step]]]
+            gone = {int(path[0][step]), *tried.get(step, [])}
+            free = np.array([edge for edge in range(first, first + self.lattice.n_edges[state]) if edge not in gone])
             chance = np.cumsum(np.exp(self.lattice.log_p[free]))
             edge = free[min(int(np.searchsorted(chance, self._draw() * chance[-1], "right")), len(free) - 1)]
             begun = np.append(path[0][:step], edge), path[1][:step + 1]
@@ -262,8 +296,8 @@ class Search:
 def sampled(texts: list[str], keys: list[int], vocabulary: Pieces, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text its sampled segmentations, best noisy one first: piece ids, log-probability, log-inclusion."""
     escaped = [SPACE + text.replace(SPACE, ESCAPED).replace(" ", SPACE) if text else "" for text in texts]
-    numbers: dict[str, int] = {}
-    words = [[numbers.setdefault(word, len(numbers)) for word in _WORD.findall(text)] for text in escaped]
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    words = [list(map(numbers.__getitem__, _WORD.findall(text))) for text in escaped]
     if not numbers:
         return [[(np.empty(0, np.int64), 0.0, 0.0)] for _ in texts]
     lattice = Lattice(list(numbers), vocabulary)
