@@ -29,11 +29,12 @@ class LineLayout:
     nullable: tuple[str, ...] = ()      # ... in these fields only
     choices: dict[str, tuple[str, ...]] = field(default_factory=dict)
     strip_cr: bool = False              # drop one trailing carriage return
+    plus_sign: bool = False             # whole numbers may begin with '+'
 
     def _typed(self, name: str, dtype: T.DataType, text: Column) -> tuple[Column, Column]:
         """(value, ok) for one field."""
         if isinstance(dtype, T.LongType):
-            value = long_value(text)
+            value = long_value(F.regexp_replace(text, r"^[+](?=[0-9])", "") if self.plus_sign else text)
         elif isinstance(dtype, T.DateType):
             value = date_value(text)
         elif isinstance(dtype, T.DoubleType):

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import clicks, events, news, people, traffic, visits, words
+from logweave.plans import clicks, events, feeds, news, people, readers, traffic, visits, words
 from logweave.streaming import devices as stream_devices
 from logweave.streaming import events as stream_events
 from logweave.streaming import news as stream_news
@@ -28,6 +28,9 @@ BATCH_JOBS: dict[str, Job] = {
     "traffic_log_ingest": traffic.traffic_log_ingest,
     "traffic_top10_text_export": traffic.traffic_top10_text_export,
     "traffic_files_compact": traffic.traffic_files_compact,
+    "delimited_feed_load": feeds.delimited_feed_load,
+    "feed_completeness_daily": feeds.feed_completeness_daily,
+    "reader_retention": readers.reader_retention,
     "news_daily_page_pv": news.news_daily_page_pv,
     "news_daily_page_user_views": news.news_daily_page_user_views,
     "news_daily_page_uv": news.news_daily_page_uv,
@@ -112,6 +115,7 @@ STREAM_JOBS: dict[str, Job] = {
     "device_readings_typed": stream_devices.device_readings_typed,
     "device_type_counts": stream_devices.device_type_counts,
     "device_type_counts_strong_signal": stream_devices.strong_signal_counts,
+    "search_window_variants": stream_windows.search_window_variants,
     "hot_search_window_counts_stream": stream_windows.search_window_counts_stream,
     "hot_search_window_top3_stream": stream_windows.search_window_top3_stream,
     "top_products_per_category_stream": stream_windows.top_products_stream,

@@ -8,7 +8,7 @@ shuffle; the top ten is a TakeOrderedAndProject (no global sort).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import TRAFFIC
@@ -33,18 +33,26 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 def device_totals(lines: DataFrame) -> DataFrame:
     """Per device: total bytes up and down and the earliest timestamp; invalid lines dropped.
 
-    Byte counts come from raw text, so a total that would overflow 64 bits is
-    NULL (``try_sum``) instead of failing the job.
+    Totals are decimals, since byte counts come from raw text and can add up to more
+    than 64 bits.
     """
     return (TRAFFIC.parse(lines)
             .groupBy("device_id")
-            .agg(F.try_sum("up").alias("up"), F.try_sum("down").alias("down"), F.min("ts_ms").alias("first_ts_ms")))
+            .agg(F.sum(F.col("up").cast("decimal(28,0)")).alias("up"), F.sum(F.col("down").cast("decimal(28,0)")).alias("down"),
+                 F.min("ts_ms").alias("first_ts_ms")))
+
+
+def _whole_bytes(name: str) -> Column:
+    """A total as a 64-bit number; fails if it doesn't fit."""
+    total = F.col(name)
+    return (F.when(total.try_cast("bigint").isNull(), F.raise_error(F.concat(F.lit(f"total of {name} exceeds 64 bits: "), total.cast("string"))))
+            .otherwise(total.try_cast("bigint")).cast("bigint").alias(name))
 
 
 def heaviest_devices(lines: DataFrame, n: int = 10) -> DataFrame:
     """The n devices with most bytes up, then down, then latest first use; numbered 1..n."""
     return (top_k(device_totals(lines), heaviest_order(), n, "rank_no")
-            .select("rank_no", "device_id", "up", "down", "first_ts_ms"))
+            .select("rank_no", "device_id", _whole_bytes("up"), _whole_bytes("down"), "first_ts_ms"))
 
 
 def device_traffic_top10(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from logweave.operators.windows import window_top_n, windowed
 from logweave.plans.clicks import search_keywords
 from logweave.plans.words import exploded_words
 from logweave.session import run_folder
-from logweave.streaming.sinks import batch_log, latest_by_key, run_available
+from logweave.streaming.sinks import batch_log, latest_by_key, read_batch_log, run_available
 from logweave.tables import stream_table
 
 
@@ -119,3 +119,52 @@ def window_forms(events: DataFrame, ts: str, length: str, slide: str, value: str
         "total": per_window.agg(F.sum(value).alias("total")).select(*start_end, "total"),
         "by_value": windowed_counts(events, ts, length, slide, [value], "value_count", late),
     }
+
+
+def _variants(lines: DataFrame, length: str, slide: str) -> DataFrame:
+    """A batch's lines per window, their number, and their number per keyword, as one table."""
+    tagged = windowed(lines, "arrival_ts", length, slide).select("window_start", "window_end", "line_id", "line")
+    keywords = windowed(search_keywords(lines), "arrival_ts", length, slide)
+    limits = ["window_start", "window_end"]
+    return (tagged.withColumn("form", F.lit("rows"))
+            .unionByName(tagged.groupBy(*limits).agg(F.count("*").alias("line_count")).withColumn("form", F.lit("count")),
+                         allowMissingColumns=True)
+            .unionByName(keywords.groupBy(*limits, "keyword").agg(F.count("*").alias("line_count")).withColumn("form", F.lit("keyword")),
+                         allowMissingColumns=True))
+
+
+def search_window_variants(spark: SparkSession, root: str, work: str | None = None, length: str = "6 seconds",
+                           slide: str = "4 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every arrival window of the search stream in three forms: its rows, their number, and their number per keyword.
+
+    Each micro-batch is counted on its own and the counts are added up when read, so the
+    stream keeps no state and a late line counts like any other.
+    """
+    work = work or run_folder(spark, "window-variants")
+    names = ["form", "window_start", "window_end", "line_id", "line", "keyword", "line_count"]
+    schema = T.StructType.fromDDL("form string, window_start timestamp, window_end timestamp, line_id bigint, line string, "
+                                  "keyword string, line_count bigint")
+    log = batch_log(f"{work}/out")
+    run_available(stream_table(spark, root, "search_lines", max_files_per_trigger).writeStream.queryName("window_variants")
+                  .option("checkpointLocation", f"{work}/checkpoint")
+                  .foreachBatch(lambda batch, n: log(_variants(batch, length, slide).select(*names), n))
+                  .trigger(availableNow=True).start())
+    found = read_batch_log(spark, f"{work}/out", schema).select(*names)
+    counts = (found.where("form != 'rows'").groupBy("form", "window_start", "window_end", "keyword")
+              .agg(F.sum("line_count").alias("line_count")))
+    return found.where("form = 'rows'").unionByName(counts, allowMissingColumns=True)
+
+
+SEARCH_WINDOW_VARIANTS_SQL = """
+WITH windows AS (
+  SELECT line_id, line, to_timestamp(4 * (epoch_us(arrival_ts) // 4000000 - k)) AS window_start, string_split(line, ',') AS f
+  FROM search_lines, range(2) AS steps(k)
+  WHERE epoch_us(arrival_ts) < (4 * (epoch_us(arrival_ts) // 4000000 - k) + 6) * 1000000
+), forms AS (
+  SELECT 'rows' AS form, window_start, line_id, line, NULL AS keyword, NULL AS line_count FROM windows
+  UNION ALL SELECT 'count', window_start, NULL, NULL, NULL, count(*) FROM windows GROUP BY window_start
+  UNION ALL SELECT 'keyword', window_start, NULL, NULL, f[2], count(*) FROM windows WHERE len(f) >= 2 GROUP BY window_start, f[2]
+)
+SELECT form, timezone('UTC', window_start) AS window_start, timezone('UTC', window_start) + INTERVAL 6 SECOND AS window_end,
+       line_id, line, keyword, line_count FROM forms
+"""

@@ -19,7 +19,7 @@ def root():
 
 def test_top_devices_is_top_k_after_partial_aggregation(spark, root):
     text = plan(traffic.device_traffic_top10(spark, root))
-    assert "TakeOrderedAndProject" in text and "partial_try_sum" in text and "partial_min" in text
+    assert "TakeOrderedAndProject" in text and "partial_sum" in text and "partial_min" in text
 
 
 def test_per_group_top_n_limits_before_shuffle(spark, root):
