@@ -56,7 +56,8 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST
     alike = F.size(F.filter(F.zip_with("words", "template", lambda word, common: word == common), lambda same: same))
     of_template = F.when(alike >= similarity * F.size("words"), F.xxhash64("template")).otherwise(F.xxhash64("words"))
     known = staged(lines.join(templates, "leaf").select("doc_id", "text_hash", "at", of_template.alias("template")), "line-templates")
-    recurring = _in_many_documents(known, "template", least_docs)
+    # stored, so that the join may split a template that many lines share
+    recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")
     return (known.join(recurring, "template").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("at")))
 
