@@ -20,14 +20,14 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     Later steps then read a stored table: a lost executor costs no recomputation
     of earlier steps, and Spark knows the table's size when it plans a join.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -53,11 +53,11 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST
               .select("leaf", "place", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.word")).otherwise(VARIABLE).alias("word")))
     templates = (common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("template"))
                  .select("leaf", F.col("template.word").alias("template")))
+    templates = staged(templates, "templates")  # so that the join may split a busy leaf
     alike = F.size(F.filter(F.zip_with("words", "template", lambda word, common: word == common), lambda same: same))
     of_template = F.when(alike >= similarity * F.size("words"), F.xxhash64("template")).otherwise(F.xxhash64("words"))
     known = staged(lines.join(templates, "leaf").select("doc_id", "text_hash", "at", of_template.alias("template")), "line-templates")
-    # stored, so that the join may split a template that many lines share
-    recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")
+    recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")  # as above
     return (known.join(recurring, "template").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("at")))
 

@@ -204,7 +204,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
     searched = staged(searched, "searched-sequences")  # numbered in the order of their first documents
     found = staged(texts.join(searched, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-                   .select("text", "no", "sequence", "shared"), "searched-texts")
+                   .select("text", "no", "sequence", "shared"), "searched-texts", "zstd")
     windows = staged(found.select("text", "no", "shared").mapInArrow(_windows(window), "one long, two int, no long, at int"), "windows")
     firsts = (windows.groupBy("one", "two").agg(F.min("no").alias("first_no"), F.max("no").alias("last_no"))
               .where("first_no < last_no").drop("last_no"))
