@@ -31,6 +31,9 @@ BATCH_JOBS: dict[str, Job] = {
     "delimited_feed_load": feeds.delimited_feed_load,
     "feed_completeness_daily": feeds.feed_completeness_daily,
     "reader_retention": readers.reader_retention,
+    "reader_sessions": readers.reader_sessions,
+    "page_next_steps": readers.page_next_steps,
+    "news_site_daily_report": readers.news_site_daily_report,
     "news_daily_page_pv": news.news_daily_page_pv,
     "news_daily_page_user_views": news.news_daily_page_user_views,
     "news_daily_page_uv": news.news_daily_page_uv,

@@ -34,7 +34,7 @@ def yesterday_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
 
 
-def _day(day: dt.date | str | None) -> dt.date:
+def report_day(day: dt.date | str | None) -> dt.date:
     if day is None:
         return yesterday_utc()
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
@@ -110,32 +110,32 @@ def bounces(log: DataFrame, day: dt.date) -> DataFrame:
 
 def news_daily_page_pv(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Views per page on one log date, most viewed first."""
-    return page_pv(read_table(spark, root, "news_log"), _day(day))
+    return page_pv(read_table(spark, root, "news_log"), report_day(day))
 
 
 def news_daily_page_user_views(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Views per page and reader on one date with the reader dropped (rows may repeat)."""
-    return page_user_views(read_table(spark, root, "news_log"), _day(day))
+    return page_user_views(read_table(spark, root, "news_log"), report_day(day))
 
 
 def news_daily_page_uv(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Distinct visitors per page on one date, anonymous views counting as one visitor."""
-    return page_uv(read_table(spark, root, "news_log"), _day(day))
+    return page_uv(read_table(spark, root, "news_log"), report_day(day))
 
 
 def news_daily_section_rank(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Views per section on one date, most viewed first."""
-    return section_rank(read_table(spark, root, "news_log"), _day(day))
+    return section_rank(read_table(spark, root, "news_log"), report_day(day))
 
 
 def news_daily_register_rate(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Registrations per anonymous view on one date, rounded half up to two places."""
-    return register_rate(read_table(spark, root, "news_log"), _day(day))
+    return register_rate(read_table(spark, root, "news_log"), report_day(day))
 
 
 def news_daily_bounces(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
     """Views on one date and the number of readers who viewed exactly once."""
-    return bounces(read_table(spark, root, "news_log"), _day(day))
+    return bounces(read_table(spark, root, "news_log"), report_day(day))
 
 
 # SQL stating the expected daily reports; '{day}' is the report date as YYYY-MM-DD.
@@ -220,7 +220,7 @@ def _to_long(df: DataFrame, metric: str, day: dt.date) -> DataFrame:
 def news_daily_metrics_export(spark: SparkSession, root: str, day: dt.date | str | None = None,
                               url: str | None = None) -> DataFrame:
     """Write one date's page views, page visitors, section views and registration rate to four database tables."""
-    return export_daily_metrics(spark, read_table(spark, root, "news_log"), _day(day), jdbc.connection(spark, url))
+    return export_daily_metrics(spark, read_table(spark, root, "news_log"), report_day(day), jdbc.connection(spark, url))
 
 
 DAILY_METRICS_EXPORT_SQL = """
@@ -355,7 +355,7 @@ def publish_page_pv_view(spark: SparkSession, log: DataFrame, day: dt.date, view
 def page_pv_shared_view(spark: SparkSession, root: str, day: dt.date | str | None = None,
                         view: str = "daily_page_pv") -> DataFrame:
     """Publish a day's page views as a shared view and read it from a second session."""
-    publish_page_pv_view(spark, read_table(spark, root, "news_log"), _day(day), view)
+    publish_page_pv_view(spark, read_table(spark, root, "news_log"), report_day(day), view)
     other = spark.newSession()
     return other.sql(f"SELECT cdate, pageid, pv_count FROM global_temp.{view}")
 
