@@ -3,7 +3,8 @@
 Lines descend the tree by their number of words and their leading words, where words
 with digits count as variable. The lines that meet in a leaf share a template: the
 words that most of them have at a place, and a wildcard elsewhere. A line belongs to
-its leaf's template if enough of its words match; otherwise it is its own template.
+its leaf's template if enough of its words after the leading ones match; otherwise it
+is its own template. The leading words don't count, as all lines of a leaf share them.
 Lines of templates that recur in many documents are dropped everywhere but in the
 first document that holds the template, so no line vanishes from the corpus.
 """
@@ -54,8 +55,8 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST
     templates = (common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("template"))
                  .select("leaf", F.col("template.word").alias("template")))
     templates = staged(templates, "templates")  # so that the join may split a busy leaf
-    alike = F.size(F.filter(F.zip_with("words", "template", lambda word, common: word == common), lambda same: same))
-    of_template = F.when(alike >= similarity * F.size("words"), F.xxhash64("template")).otherwise(F.xxhash64("words"))
+    alike = F.size(F.filter(F.zip_with("words", "template", lambda word, common: word == common), lambda same, i: same & (i >= depth)))
+    of_template = F.when(alike >= similarity * (F.size("words") - depth), F.xxhash64("template")).otherwise(F.xxhash64("words"))
     known = staged(lines.join(templates, "leaf").select("doc_id", "text_hash", "at", of_template.alias("template")), "line-templates")
     recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")  # as above
     return (known.join(recurring, "template").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))

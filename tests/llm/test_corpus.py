@@ -92,6 +92,12 @@ def test_recurring_lines_stay_once(spark):
     assert sorted(r.doc_id for r in found if "Posted" in r.text) == [0] and all("own" in r.text for r in found)
 
 
+def test_short_lines_that_only_begin_alike_stay(spark):
+    made = [(i, f"This is the {c * 4}\nThis is the {c * 5} {c * 6}") for i, c in enumerate("abcdefghijklmno")]
+    found = line_dedup.without_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == made
+
+
 def test_exact_groups_with_tables_that_overflow(docs):
     groups = collections.defaultdict(list)
     for r in rows():
