@@ -112,13 +112,14 @@ def window_names(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
-    """Groups of rows ``(row, words)`` with their word names, a zero after each text, and each text's start."""
+    """Groups of rows ``(row, words)`` with their word names, a zero before and after each text, and each text's start."""
     rows: list[tuple] = []
-    held = 0
+    held = 1
 
     def group() -> tuple:
-        names = np.fromiter((name for _, words in rows for name in (*(xxhash.xxh64_intdigest(w) | 1 for w in words), 0)), _U, held)
-        return rows, names, np.cumsum([0, *(len(words) + 1 for _, words in rows)])
+        names = np.zeros(held, _U)  # without the zero before it, the first text's opening would get symbols of its own
+        names[1:] = np.fromiter((name for _, words in rows for name in (*(xxhash.xxh64_intdigest(w) | 1 for w in words), 0)), _U, held - 1)
+        return rows, names, np.cumsum([1, *(len(words) + 1 for _, words in rows)])
 
     for batch in batches:
         for row in zip(*batch.columns):
@@ -128,7 +129,7 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tupl
             held += len(words) + 1
             if held >= BATCH_WORDS:
                 yield group()
-                rows, held = [], 0
+                rows, held = [], 1
     if rows:
         yield group()
 

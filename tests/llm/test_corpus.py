@@ -67,6 +67,14 @@ def test_passages_stay_in_their_first_document(docs):
         assert (r.n_words, r.n_removed, r.kept_sha256) == (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_shared_openings_are_found_in_any_batch(spark):
+    openings = [" ".join(f"o{i}n{j}" for j in range(50)) for i in range(40)]
+    made = [(i, text) for i, text in enumerate(openings)] + [(i + 100, f"before {text}") for i, text in enumerate(openings)]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(made, len(made)), "doc_id long, text string")  # each text in a task of its own
+    found = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(alone).collect()}
+    assert found == {i: 50 * (i >= 100) for i, _ in made}
+
+
 def test_segmentations_are_distinct_restored_and_unbiased(docs):
     found = segmentation.segmentations(docs.where("doc_id is not null").distinct()).collect()
     assert all(r.restored for r in found)
