@@ -1,7 +1,7 @@
 """Removal of personal data and of the terms that give it away.
 
 Patterns find addresses and numbers. The corpus then tells which terms reveal them:
-a term that is seen near a protected value in several different surroundings, and
+a term that is seen with a protected value in several different surroundings, and
 seldom in documents without it, discloses the value even where the value itself is
 removed. The measure is the information that a document's containing the term gives
 about its containing the value. Terms beyond the threshold are removed as well.
@@ -88,25 +88,38 @@ def described(found: Column) -> Column:
         ":", F.get(names, span["kind"]), span["start"], span["end"])), ",")
 
 
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
+
+
 def _nearby_terms(text: Column, found: Column) -> Column:
-    """For each span: its value and the terms within some characters of it, words cut at the edge left out."""
+    """For each span: its value, the number of terms before it, and those within some characters, words cut at the edge left out."""
     def near(span: Column) -> Column:
         before = F.substr(text, F.greatest(span["start"] - (NEAR_CHARS - 1), F.lit(1)), F.least(span["start"], F.lit(NEAR_CHARS)))
         after = F.substr(text, span["end"] + 1, F.lit(NEAR_CHARS))
         whole = F.concat_ws(" ", F.regexp_replace(before, r"^\S+", ""), F.regexp_replace(after, r"\S+$", ""))
-        return F.struct(span["value"].alias("value"), F.array_distinct(F.regexp_extract_all(whole, F.lit(TERM), F.lit(0))).alias("terms"))
+        return F.struct(span["value"].alias("value"), F.array_distinct(_terms(whole)).alias("terms"))
+
+    def passed(seen: Column, span: Column) -> Column:
+        more = F.size(_terms(F.substr(text, seen["start"] + 1, span["start"] - seen["start"])))
+        return F.struct(span["start"].alias("start"), (seen["place"] + more).alias("place"),
+                        F.concat(seen["places"], F.array(seen["place"] + more)).alias("places"))
 
-    return F.transform(found, near)
+    start = F.struct(F.lit(0).alias("start"), F.lit(0).alias("place"), F.array().cast("array<int>").alias("places"))
+    places = F.aggregate(found, start, passed, lambda seen: seen["places"])
+    return F.zip_with(F.transform(found, near), places, lambda span, place: F.struct(
+        span["value"].alias("value"), place.alias("place"), span["terms"].alias("terms")))
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, base, near`` for every row: pattern spans in order, and the terms around them."""
+    """``doc_id, text_hash, base, near, terms`` for every row: pattern spans in order, the terms around them, and all terms of texts with spans."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text.alias("text"))
     for number, kind in enumerate(KINDS):
         rows = rows.withColumn(kind.name, spans(F.col("text"), F.lit(kind.pattern), number, kind.valid))
     return (rows.withColumn("base", F.array_sort(F.concat(*[kind.name for kind in KINDS])))
-            .select("doc_id", "text_hash", "base", F.when(F.size("base") > 0, _nearby_terms(F.col("text"), F.col("base"))).alias("near")))
+            .select("doc_id", "text_hash", "base", F.when(F.size("base") > 0, _nearby_terms(F.col("text"), F.col("base"))).alias("near"),
+                    F.when(F.size("base") > 0, _terms(F.col("text"))).alias("terms")))
 
 
 def revealing_terms(docs: DataFrame, base: DataFrame, least_contexts: int = LEAST_CONTEXTS, least_share: float = LEAST_SHARE,
@@ -114,27 +127,33 @@ def revealing_terms(docs: DataFrame, base: DataFrame, least_contexts: int = LEAS
     """Terms that disclose a protected value, by document: ``doc_id, text_hash, terms``.
 
     A term is a candidate once it stood near a value in ``least_contexts`` different
-    surroundings; copies of one passage are one surrounding. It discloses the value if
+    surroundings, or at as many different distances from it anywhere in the documents;
+    copies of one passage are one surrounding and one distance. It discloses the value if
     at least ``least_share`` of the documents with the term hold the value, and if this
     is ``least_bits`` bits more than the value's share of all documents.
     """
-    seen = (base.where(F.size("base") > 0).select("doc_id", "text_hash", F.explode("near").alias("near"))
-            .select("doc_id", "text_hash", F.xxhash64("near.terms").alias("context"), "near.value", F.explode("near.terms").alias("term")))
-    by_context = seen.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("n_contexts"))
-    candidates = staged(by_context.where(F.col("n_contexts") >= least_contexts).drop("n_contexts"), "term-candidates")
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    held = staged(words.join(candidates.select("term").distinct(), "term"), "term-documents")
-    values = base.select("doc_id", "text_hash", F.explode(F.array_distinct("base.value")).alias("value"))
-    with_value = values.groupBy("value").agg(F.count("*").alias("n_value"))
-    both = (seen.join(candidates, ["value", "term"]).groupBy("value", "term", "doc_id", "text_hash").agg(F.count("*").alias("n"))
-            .groupBy("value", "term").agg(F.count("*").alias("n_both")))
-    with_term = held.groupBy("term").agg(F.count("*").alias("n_term"))
+    found = base.where(F.size("base") > 0).withColumn("doc", F.xxhash64("doc_id", "text_hash"))
+    spans_near = found.select("doc", F.explode("near").alias("near"))
+    seen = spans_near.select(F.xxhash64("near.terms").alias("context"), "near.value", F.explode("near.terms").alias("term"))
+    surroundings = (seen.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("n_near"))
+                    .where(F.col("n_near") >= least_contexts))
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    with_term = staged(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-documents")
+    values = staged(spans_near.groupBy("doc", "near.value").agg(F.min("near.place").alias("place")), "document-values")
+    with_value = staged(values.groupBy("value").agg(F.count("*").alias("n_value")), "value-documents")
+    terms = found.select("doc", F.posexplode("terms").alias("at", "term")).groupBy("doc", "term").agg(F.min("at").alias("at"))
+    # a term in too many documents can't reach the share, so most pairs end here
+    pairs = (terms.join(with_term, "term").join(values.join(with_value, "value"), "doc")
+             .where(F.col("n_term") * least_share <= F.col("n_value")))
+    both = (pairs.groupBy("value", "term", "n_value", "n_term", (F.col("at") - F.col("place")).alias("distance")).agg(F.count("*").alias("n"))
+            .groupBy("value", "term", "n_value", "n_term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_distances")))
+    own = F.array_contains(_terms(F.col("value")), F.col("term"))  # stands wherever the value does
+    contexts = F.greatest(F.coalesce("n_near", F.lit(0)), F.when(own, 0).otherwise(F.col("n_distances")))
     share = F.col("n_both") / F.col("n_term")
     bits = F.log2(share * base.agg(F.count("*")).scalar() / F.col("n_value"))
-    telling = (both.join(with_term, "term").join(with_value, "value")
-               .where((share >= least_share) & (bits >= least_bits)).select("term").distinct())
-    return held.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
+    telling = (both.join(surroundings, ["value", "term"], "left")
+               .where((contexts >= least_contexts) & (share >= least_share) & (bits >= least_bits)).select("term").distinct())
+    return words.join(staged(telling, "telling-terms"), "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -141,6 +141,16 @@ def test_terms_near_an_address_disclose_it(spark):
     assert text == "only [TERM] here"
 
 
+def test_terms_far_from_an_address_disclose_it(spark):
+    # made-up person and address; the passage is a made-up copy that holds both another name and another address
+    made = [(i, f"Quintavalle {' '.join(c * (5 + j) for j in range(12 + i))} write to q@x.org") for i, c in enumerate("abcdefgh")]
+    passage = f"Ferrowick {' '.join('z' * (5 + j) for j in range(15))} write to f@x.org"
+    made += [(i, f"{'own' * i} text {passage}") for i in range(10, 18)] + [(20, "only Quintavalle and Ferrowick here")]
+    docs = spark.createDataFrame(made + [(i, "plain words write others today") for i in range(30, 1500)], "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.spans] for r in pii.personal_data(docs).collect()}
+    assert found[20] == ["Quintavalle"] and found[3] == ["Quintavalle", "q@x.org"] and found[12] == ["f@x.org"] and not found[40]
+
+
 def test_shards_are_level_and_stable(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'t' text")
     before, after = ({r.doc_id: r for r in sharding.sharded(docs, n).collect()} for n in (24, 25))
