@@ -21,6 +21,7 @@ NEAR_CHARS = 60
 LEAST_CONTEXTS = 3
 LEAST_SHARE = 0.5
 LEAST_BITS = 6.0
+LEAST_PART = 0.9
 TERM = r"\p{L}{4,}"
 
 
@@ -123,14 +124,16 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, base: DataFrame, least_contexts: int = LEAST_CONTEXTS, least_share: float = LEAST_SHARE,
-                    least_bits: float = LEAST_BITS) -> DataFrame:
+                    least_bits: float = LEAST_BITS, least_part: float = LEAST_PART) -> DataFrame:
     """Terms that disclose a protected value, by document: ``doc_id, text_hash, terms``.
 
     A term is a candidate once it stood near a value in ``least_contexts`` different
     surroundings, or at as many different distances from it anywhere in the documents;
     copies of one passage are one surrounding and one distance. It discloses the value if
     at least ``least_share`` of the documents with the term hold the value, and if this
-    is ``least_bits`` bits more than the value's share of all documents.
+    is ``least_bits`` bits more than the value's share of all documents. A frequent value
+    allows fewer bits: there ``least_part`` of the most it allows is enough, if the term has
+    so many more surroundings that together they tell as much as for a rare value.
     """
     found = base.where(F.size("base") > 0).withColumn("doc", F.xxhash64("doc_id", "text_hash"))
     spans_near = found.select("doc", F.explode("near").alias("near"))
@@ -150,9 +153,11 @@ def revealing_terms(docs: DataFrame, base: DataFrame, least_contexts: int = LEAS
     own = F.array_contains(_terms(F.col("value")), F.col("term"))  # stands wherever the value does
     contexts = F.greatest(F.coalesce("n_near", F.lit(0)), F.when(own, 0).otherwise(F.col("n_distances")))
     share = F.col("n_both") / F.col("n_term")
-    bits = F.log2(share * base.agg(F.count("*")).scalar() / F.col("n_value"))
+    most = F.log2(base.agg(F.count("*")).scalar() / F.col("n_value"))
+    bits = most + F.log2(share)
+    enough = (bits >= F.least(F.lit(least_bits), least_part * most)) & (contexts * bits >= least_contexts * least_bits)
     telling = (both.join(surroundings, ["value", "term"], "left")
-               .where((contexts >= least_contexts) & (share >= least_share) & (bits >= least_bits)).select("term").distinct())
+               .where((contexts >= least_contexts) & (share >= least_share) & enough).select("term").distinct())
     return words.join(staged(telling, "telling-terms"), "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
 
 

@@ -151,6 +151,15 @@ def test_terms_far_from_an_address_disclose_it(spark):
     assert found[20] == ["Quintavalle"] and found[3] == ["Quintavalle", "q@x.org"] and found[12] == ["f@x.org"] and not found[40]
 
 
+def test_a_frequent_address_is_disclosed_by_its_owner_only(spark):
+    # made-up person and address, in a third of the documents
+    made = [(i, f"So {'abcdefgh'[i % 8] * (4 + i // 8)} wrote with Quintavalle at q@x.org today {'stuvw'[i % 5] * (4 + i // 15)} too") for i in range(100)]
+    made += [(i, f"others wrote today with plain words {i}") for i in range(100, 299)] + [(299, "only Quintavalle wrote today")]
+    found = pii.personal_data(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {s.value for r in found for s in r.spans} == {"Quintavalle", "q@x.org"}
+    assert [s.value for r in found if r.doc_id == 299 for s in r.spans] == ["Quintavalle"]
+
+
 def test_shards_are_level_and_stable(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "'t' text")
     before, after = ({r.doc_id: r for r in sharding.sharded(docs, n).collect()} for n in (24, 25))
