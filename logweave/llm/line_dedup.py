@@ -1,10 +1,11 @@
 """Removal of recurring lines by a fixed-depth tree of line templates.
 
 Lines descend the tree by their number of words and their leading words, where words
-with digits count as variable. The lines that meet in a leaf share a template: the
-words that most of them have at a place, and a wildcard elsewhere. A line belongs to
-its leaf's template if enough of its words after the leading ones match; otherwise it
-is its own template. The leading words don't count, as all lines of a leaf share them.
+with digits count as variable. The lines that meet in a leaf are sorted into templates
+by their other words, each distinct line counting once. The main template has the words
+that most lines have at a place, and a wildcard elsewhere; a line belongs to it if enough
+words match. The other lines share a template if their most frequent words are the same.
+Once the lines of recurring templates are found, the rest of their leaf is sorted anew.
 Lines of templates that recur in many documents are dropped everywhere but in the
 first document that holds the template, so no line vanishes from the corpus.
 """
@@ -44,23 +45,48 @@ def _in_many_documents(lines: DataFrame, key: str, least_docs: int) -> DataFrame
             .select(key, "n_docs", F.struct("first.doc_id", "first.text_hash").alias("first")))
 
 
+def _templates(lines: DataFrame, similarity: float) -> DataFrame:
+    """``line, leaf, words, template`` for distinct lines, ``words`` being those after the leading ones."""
+    words = lines.select("leaf", "line", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    counts = staged(words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n")), "line-words")
+    common = (counts.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
+              .select("leaf", "place", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.word")).otherwise(VARIABLE).alias("word")))
+    main = (common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("main"))
+            .select("leaf", F.col("main.word").alias("main")))
+    main = staged(main, "main-templates")  # so that the join may split a busy leaf
+    alike = F.size(F.filter(F.zip_with("words", "main", lambda word, common: word == common), lambda same: same))
+    of_main = F.when(alike >= similarity * F.size("words"), F.xxhash64("leaf", "main"))
+    judged = staged(lines.join(main, "leaf", "left").select("line", "leaf", "words", of_main.alias("template")), "judged-lines")
+    # the other lines go by their most frequent words, as many as have to match
+    others = judged.where("template is null").select("leaf", "line", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    ranked = (others.join(counts.where("n > 1"), ["leaf", "place", "word"]).groupBy("line", "leaf", "size")
+              .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "place", "word"))).alias("ranked")))
+    needed = F.ceil(similarity * F.col("size")).cast("int")
+    grouped = ranked.where(F.size("ranked") >= needed).select("line", F.xxhash64("leaf", F.slice("ranked", 1, needed)).alias("group"))
+    return judged.join(grouped, "line", "left").select("line", "leaf", "words", F.coalesce("template", "group", "line").alias("template"))
+
+
 def recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST_DOCS, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to drop: ``doc_id, text_hash, at`` with ``at`` an array of line numbers from 0."""
     leaves = staged(_in_many_documents(_lines(docs, depth).drop("line"), "leaf", least_docs).select("leaf"), "busy-leaves")
-    lines = staged(_lines(docs, depth).join(leaves, "leaf").select("doc_id", "text_hash", "at", "leaf", _words(F.col("line")).alias("words")),
-                   "busy-lines")
-    places = lines.select("leaf", F.posexplode("words").alias("place", "word")).groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
-    common = (places.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
-              .select("leaf", "place", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.word")).otherwise(VARIABLE).alias("word")))
-    templates = (common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("template"))
-                 .select("leaf", F.col("template.word").alias("template")))
-    templates = staged(templates, "templates")  # so that the join may split a busy leaf
-    alike = F.size(F.filter(F.zip_with("words", "template", lambda word, common: word == common), lambda same, i: same & (i >= depth)))
-    of_template = F.when(alike >= similarity * (F.size("words") - depth), F.xxhash64("template")).otherwise(F.xxhash64("words"))
-    known = staged(lines.join(templates, "leaf").select("doc_id", "text_hash", "at", of_template.alias("template")), "line-templates")
-    recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")  # as above
-    return (known.join(recurring, "template").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("at")))
+    words = F.filter(_words(F.col("line")), lambda word, i: i >= depth)
+    lines = staged(_lines(docs, depth).join(leaves, "leaf").select("doc_id", "text_hash", "at", "leaf", words.alias("words"))
+                   .withColumn("line", F.xxhash64("leaf", "words")), "busy-lines")
+    left = staged(lines.select("line", "leaf", "words").dropDuplicates(["line"]), "distinct-lines")
+    dropped = None
+    while True:
+        templates = staged(_templates(left, similarity), "templates")
+        known = staged(lines.drop("leaf", "words").join(templates.select("line", "template"), "line"), "line-templates")
+        recurring = staged(_in_many_documents(known, "template", least_docs), "recurring-templates")  # as above
+        found = (known.join(recurring, "template").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
+                 .select("doc_id", "text_hash", "at"))
+        dropped = found if dropped is None else dropped.unionAll(found)
+        # without the lines just found, others of their leaves may show a template
+        settled = templates.join(recurring.select("template"), "template", "left_semi").select("leaf").distinct()
+        left = staged(templates.join(recurring.select("template"), "template", "left_anti").join(settled, "leaf", "left_semi")
+                      .select("line", "leaf", "words"), "distinct-lines")
+        if left.isEmpty():
+            return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("at"))
 
 
 def without_recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int = LEAST_DOCS,

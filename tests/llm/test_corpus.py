@@ -106,6 +106,16 @@ def test_short_lines_that_only_begin_alike_stay(spark):
     assert sorted((r.doc_id, r.text) for r in found) == made
 
 
+def test_recurring_lines_of_several_kinds_share_a_leaf(spark):
+    # made-up notices; the names of the rarer kind are frequent in the other one
+    names = [c * 5 for c in "abcdefghijkl"]
+    made = [(i, f"Please note that {name} has joined our team today") for i, name in enumerate(names)]
+    made += [(100 + i, "\n".join(f"Please note that {name} will be away in {c * 6}" for c in "mnopqrstuvwxyz")) for i, name in enumerate(names)]
+    made += [(200, "\n".join(["Please note that nothing here was ever said before"] * 1000))]
+    found = line_dedup.without_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found if r.text.strip()) == [0, 100, 200]
+
+
 def test_exact_groups_with_tables_that_overflow(docs):
     groups = collections.defaultdict(list)
     for r in rows():
