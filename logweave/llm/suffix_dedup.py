@@ -33,6 +33,7 @@ ANCHOR = 50
 CHUNK = 1 << 19
 SHARD = 1 << 14
 SHARDS_AT_ONCE = 8
+BYTES_PER_TASK = 1 << 20
 MOST_VARIANTS = 1 << 12
 _U = np.uint64
 _PLACE = _U((1 << 21) - 1)
@@ -313,7 +314,8 @@ def without_repeated_bytes(docs: DataFrame, window: int = WINDOW, anchor: int =
         _surroundings(window, anchor), "anchor long, no long, at long, before int, around binary")
                    .dropDuplicates(["anchor", "no", "at"]).join(variants, "anchor"), "varied-pieces")  # a repeated row gives its pieces again
     few = edges.where(F.col("variants") <= most_variants).select("anchor", "no", "at", "before", "around")
-    later = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_later(window, anchor), "no long, at long, n int")
+    held = few.agg(F.sum(F.length("around"))).first()[0] or 0
+    later = few.repartition(1 + held // BYTES_PER_TASK, "anchor").sortWithinPartitions("anchor").mapInArrow(_later(window, anchor), "no long, at long, n int")
     single = (edges.where(F.col("variants") > most_variants)
               .select("anchor", "no", "at", "before", "around", F.explode(F.expr(f"sequence(0, length(around) - {window - anchor})")).alias("i"))
               .select("anchor", "no", (F.col("at") + F.col("i")).alias("at"), (F.col("before") - F.col("i")).alias("before"),
