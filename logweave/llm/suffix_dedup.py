@@ -121,10 +121,10 @@ def _parsed(window: int, anchor: int):
                 names.append(name.view(np.int64))
                 owners.append(text[np.searchsorted(ends, first, "right")])
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["text_hash"], pa.array([len(text) for text in texts], pa.int64()),
+                batch["row"], batch["doc_id"], batch["text_hash"], pa.array([len(text) for text in texts], pa.int64()),
                 pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string()),
                 _lists(np.concatenate(names), np.concatenate(owners), len(texts))],
-                names=["doc_id", "text_hash", "n_bytes", "sequence", "anchors"])
+                names=["row", "doc_id", "text_hash", "n_bytes", "sequence", "anchors"])
     return parse
 
 
@@ -289,15 +289,14 @@ def without_repeated_bytes(docs: DataFrame, window: int = WINDOW, anchor: int =
     windows around these are grouped one by one.
     """
     texts = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    parsed = staged(texts.mapInArrow(_parsed(window, anchor), "doc_id long, text_hash long, n_bytes long, sequence string, anchors array<long>"), "byte-strings")
+    parsed = staged(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_parsed(window, anchor), "row long, doc_id long, text_hash long, n_bytes long, sequence string, anchors array<long>"), "byte-strings")
     # equal texts are searched once, as their first document
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
-    sequences = staged(parsed.where(F.col("n_bytes") >= window).groupBy("sequence").agg(first).select("sequence", "first.doc_id", "first.text_hash"), "distinct-texts")
-    anchors = parsed.select("doc_id", "text_hash", F.explode("anchors").alias("anchor"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row")).alias("first")
+    sequences = staged(parsed.where(F.col("n_bytes") >= window).groupBy("sequence").agg(first).select("sequence", "first.doc_id", "first.text_hash", "first.row"), "distinct-texts")
+    anchors = parsed.select("row", F.explode("anchors").alias("anchor"))
     shared = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    listed = (anchors.join(shared, "anchor").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-              .agg(F.collect_set("anchor").alias("shared")))
-    searched = (sequences.join(listed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).drop("doc_id", "text_hash")
+    listed = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("shared"))
+    searched = (sequences.join(listed, "row").select("sequence", "shared", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
                 .orderBy(F.col("id").asc_nulls_last(), "hash").withColumn("no", F.monotonically_increasing_id()))
     searched = staged(searched, "searched-strings")  # numbered in the order of their first documents
     found = staged(texts.join(searched, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
@@ -331,7 +330,7 @@ def without_repeated_bytes(docs: DataFrame, window: int = WINDOW, anchor: int =
     owners = sequences.select("sequence", F.col("doc_id").alias("first_id"), F.lit(True).alias("owned")).join(cut, "sequence", "left")
     whole = F.coalesce("owned", F.lit(False)) & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
     kept = F.when(whole, F.lit(b"")).otherwise(F.col("kept"))
-    return (parsed.drop("anchors").join(owners, "sequence", "left")
+    return (parsed.drop("anchors", "row").join(owners, "sequence", "left")
             .select("doc_id", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("cut", F.lit(0))).alias("n_removed"),
                     F.when(whole, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("n_spans"), kept.alias("kept"),
                     F.coalesce(F.sha2(kept, 256), "sequence").alias("kept_sha256")))
