@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import clicks, events, feeds, news, people, readers, traffic, visits, words
+from logweave.plans import activity, audience, clicks, events, feeds, news, people, readers, traffic, visits, words
 from logweave.streaming import devices as stream_devices
 from logweave.streaming import events as stream_events
 from logweave.streaming import news as stream_news
@@ -34,6 +34,9 @@ BATCH_JOBS: dict[str, Job] = {
     "reader_sessions": readers.reader_sessions,
     "page_next_steps": readers.page_next_steps,
     "news_site_daily_report": readers.news_site_daily_report,
+    "error_last_actions": activity.error_last_actions,
+    "news_views_subtotals": audience.news_views_subtotals,
+    "page_visitors_rolling": audience.page_visitors_rolling,
     "news_daily_page_pv": news.news_daily_page_pv,
     "news_daily_page_user_views": news.news_daily_page_user_views,
     "news_daily_page_uv": news.news_daily_page_uv,
@@ -44,7 +47,6 @@ BATCH_JOBS: dict[str, Job] = {
     "page_pv_shared_view": news.page_pv_shared_view,
     "news_page_pv_daily_merge": news.news_page_pv_daily_merge,
     "approx_daily_page_uv": news.approx_daily_page_uv,
-    "section_day_grid": news.news_section_day_grid,
     "news_log_distinct_rows": news.news_log_distinct_rows,
     "news_log_sample_fraction": news.news_log_sample_fraction,
     "news_message_totals": news.news_message_totals,
@@ -109,6 +111,9 @@ STREAM_JOBS: dict[str, Job] = {
     "news_stream_page_pv": stream_news.news_stream_page_pv,
     "news_stream_page_pv_resumable": stream_news.news_stream_page_pv_resumable,
     "news_message_totals_stream": stream_news.message_totals_stream,
+    "news_stream_bounces_live": stream_news.news_stream_bounces_live,
+    "news_redeliveries": stream_news.news_redeliveries,
+    "device_silences": stream_devices.device_silences,
     "running_word_totals": stream_words.running_word_totals,
     "word_count_change_log": stream_words.word_count_change_log,
     "word_totals_to_database": stream_words.word_totals_to_database,

@@ -2,13 +2,17 @@
 
 Sliding windows follow Spark's ``window``: a window of length L starts at
 every multiple of the slide S since the epoch and covers [start, start + L);
-a row belongs to every window holding its time, so it is expanded into
-ceil(L / S) candidates at most. Only windows holding rows appear. The same
-expressions run on static tables and on streams.
+a row belongs to every window holding its time. Only windows holding rows appear.
+
+Counts are taken per pane first: panes are the longest stretches of time that divide
+both the length and the slide, so a window is a whole number of them. Only the counted
+panes are copied to their windows and added up there.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +26,28 @@ def windowed(df: DataFrame, ts: str, length: str, slide: str | None = None) -> D
                                          F.col("_w.end").alias("window_end")).drop("_w")
 
 
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
+
+
+def _seconds(duration: str) -> int:
+    """Seconds of a duration such as '10 minutes'."""
+    number, unit = duration.split()
+    return int(number) * _SECONDS[unit.rstrip("s")]
+
+
+def pane_counts(df: DataFrame, ts: str, length: str, slide: str | None, keys: list[str], count_col: str) -> DataFrame:
+    """Rows per (pane, keys), with the pane's start under the name of ``ts``."""
+    pane = math.gcd(_seconds(length), _seconds(slide or length))
+    return (df.groupBy(F.window(ts, f"{pane} seconds").alias("_p"), *keys).agg(F.count(F.lit(1)).alias(count_col))
+            .select(F.col("_p.start").alias(ts), *keys, count_col))
+
+
 def window_counts(df: DataFrame, ts: str, length: str, slide: str | None, keys: list[str],
                   count_col: str) -> DataFrame:
-    """Rows per (window, keys)."""
+    """Rows per (window, keys), added up from panes; for static tables."""
     w = F.window(ts, length, slide) if slide else F.window(ts, length)
-    return (df.groupBy(w.alias("_w"), *keys).agg(F.count(F.lit(1)).alias(count_col))
+    panes = pane_counts(df, ts, length, slide, keys, count_col)
+    return (panes.groupBy(w.alias("_w"), *keys).agg(F.sum(count_col).alias(count_col))
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                     *keys, count_col))
 

@@ -305,48 +305,6 @@ def approx_daily_page_uv(spark: SparkSession, root: str) -> DataFrame:
     return approx_page_uv(read_table(spark, root, "news_log"))
 
 
-def section_day_grid(log: DataFrame, max_sections: int = 10_000) -> DataFrame:
-    """View counts for every (log date, section) pair, zero where none happened.
-
-    Counts are aggregated per (date, section) first; then a pivot over the
-    section values gives one column per section for every date (missing
-    combinations are NULL, i.e. zero) and ``unpivot`` turns it back into rows.
-    The section list is a small dimension read with a bound; the pivot avoids
-    a cross join and keeps the grid one row per date until the final unpivot.
-    """
-    sections = [r[0] for r in log.where((F.col("action") == "view") & F.col("section").isNotNull())
-                .select("section").distinct().limit(max_sections + 1).collect()]
-    if len(sections) > max_sections:
-        raise ValueError(f"more than {max_sections} sections")
-    sections.sort()
-    if not sections:
-        return log.select(F.col("cdate"), F.lit(None).cast("string").alias("section"),
-                          F.lit(0).cast("bigint").alias("views")).limit(0)
-    per_day = (log.select("cdate", F.when(F.col("action") == "view", F.col("section")).alias("section"))
-               .groupBy("cdate").pivot("section", sections).agg(F.count(F.lit(1))))
-    names = {s: f"s{i}" for i, s in enumerate(sections)}
-    quoted = {s: "`" + s.replace("`", "``") + "`" for s in sections}
-    renamed = per_day.select("cdate", *[F.coalesce(F.col(quoted[s]), F.lit(0)).cast("bigint").alias(names[s])
-                                        for s in sections])
-    long = renamed.unpivot("cdate", list(names.values()), "slot", "views")
-    labels = F.create_map(*[x for s in sections for x in (F.lit(names[s]), F.lit(s))])
-    return long.select("cdate", labels[F.col("slot")].alias("section"), "views")
-
-
-def news_section_day_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Views for every (log date, section) pair, zero where none happened."""
-    return section_day_grid(read_table(spark, root, "news_log"))
-
-
-SECTION_DAY_GRID_SQL = """
-WITH d AS (SELECT DISTINCT cdate FROM news_log),
-     s AS (SELECT DISTINCT section FROM news_log WHERE action = 'view' AND section IS NOT NULL),
-     c AS (SELECT cdate, section, count(*) AS n FROM news_log WHERE action = 'view' GROUP BY cdate, section)
-SELECT d.cdate, s.section, coalesce(c.n, 0) AS views
-FROM d CROSS JOIN s LEFT JOIN c ON c.cdate = d.cdate AND c.section = s.section
-"""
-
-
 def publish_page_pv_view(spark: SparkSession, log: DataFrame, day: dt.date, view: str) -> None:
     """Register ``day``'s page views as an application-wide view ``global_temp.<view>``."""
     page_pv(log, day).createOrReplaceGlobalTempView(view)

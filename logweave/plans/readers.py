@@ -37,15 +37,19 @@ def sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: a reader's views with pauses of at most ``gap_minutes`` between them.
 
     Anonymous views can't be told apart and are left out. Repeated rows are separate
-    views. A visit may cross midnight.
+    views. A visit may cross midnight. Pauses are measured on ``ts_ms`` itself, so that
+    times no timestamp can hold count too.
     """
-    visit = F.session_window(F.timestamp_millis("ts_ms"), f"{gap_minutes} minutes")  # a pause of exactly the gap stays inside
+    in_order = Window.partitionBy("userid").orderBy("ts_ms")
+    pause = F.try_subtract("ts_ms", F.lag("ts_ms").over(in_order))  # NULL before the first view and where it exceeds a long
+    opens = F.coalesce(pause > gap_minutes * 60_000, F.lit(True)).cast("long")
     entry = F.min(F.struct("ts_ms", F.col("pageid").isNull(), "pageid"))
     leave = F.max(F.struct("ts_ms", "pageid"))  # NULL is the smallest
-    return (log.where((F.col("action") == "view") & F.col("userid").isNotNull()).groupBy("userid", visit)
+    return (log.where((F.col("action") == "view") & F.col("userid").isNotNull()).select("userid", "ts_ms", "pageid", opens.alias("opens"))
+            .withColumn("visit", F.sum("opens").over(in_order)).groupBy("userid", "visit")
             .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("views"),
                  F.count_distinct("pageid").alias("pages"), entry["pageid"].alias("entry_page"), leave["pageid"].alias("exit_page"))
-            .drop("session_window"))
+            .drop("visit"))
 
 
 def reader_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:

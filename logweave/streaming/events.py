@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from logweave.functions.text import prefix
 from logweave.plans.events import parse_timed_words
 from logweave.session import run_folder
-from logweave.streaming.sinks import batch_log, ensure_folder, latest_by_key, run_available
+from logweave.streaming.sinks import ensure_folder, read_version, run_available, versioned_upsert
 from logweave.tables import stream_table
 
 
@@ -57,13 +57,13 @@ def prefix_totals(lines: DataFrame, n: int = 13) -> DataFrame:
 
 def start_prefix_counter(lines: DataFrame, work: str, available_now: bool = True, processing_time: str = "5 seconds"):
     writer = (prefix_totals(lines).writeStream.queryName("prefix_counter").outputMode("update")
-              .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(batch_log(f"{work}/out")))
+              .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(versioned_upsert(f"{work}/out", PREFIX_SCHEMA, ["prefix"])))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def read_prefix_counts(spark: SparkSession, work: str) -> DataFrame:
-    return latest_by_key(spark, f"{work}/out", PREFIX_SCHEMA, ["prefix"])
+    return read_version(spark, f"{work}/out", PREFIX_SCHEMA)
 
 
 def hourly_prefix_counter(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.functions.layouts import NEWS_MESSAGE
+from logweave.plans.deliveries import redeliveries
 from logweave.plans.news import BATCH_SECONDS, batch_page_pv, parse_messages, with_batch
 from logweave.session import run_folder
 from logweave.streaming.sinks import batch_log, ensure_folder, latest_by_key, read_batch_log, run_available
@@ -259,3 +260,93 @@ def start_bounces_per_batch(messages: DataFrame, work: str, late: str = "1 minut
                             processing_time: str = "5 seconds"):
     return _start(bounces_per_batch_stream(messages, late), "news_bounces", f"{work}/checkpoint", "append",
                   batch_log(f"{work}/out"), available_now, processing_time)
+
+
+LIVE_BOUNCES_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("cdate", T.DateType()),
+                                    T.StructField("userid", T.LongType()), T.StructField("batch_bounces", T.LongType())])
+
+
+def live_bounces_writer(out: str):
+    """foreachBatch: log every view of the micro-batch with the batch's number of bounces.
+
+    A bounce is a reader with a single view of a date in the batch. A retried batch has the
+    same messages and number, as both come from the checkpoint, and replaces its own rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        views = NEWS_MESSAGE.parse(batch, "value", keep=("msg_id",)).where(F.col("action") == "view").select("msg_id", "cdate", "userid").persist()
+        try:
+            readers = views.groupBy("cdate", "userid").agg(F.count("*").alias("n"))
+            bounces = readers.agg(F.count_if(F.col("n") == 1)).first()[0]
+            batch_log(out)(views.withColumn("batch_bounces", F.lit(bounces).cast("bigint")), batch_id)
+        finally:
+            views.unpersist()
+    return write
+
+
+def start_live_bounces(messages: DataFrame, work: str, processing_time: str = "5 seconds"):
+    """Start counting bounces in the micro-batches that the clock cuts the topic into."""
+    return _start(messages, "news_live_bounces", f"{work}/checkpoint", "append", live_bounces_writer(f"{work}/out"),
+                  available_now=False, processing_time=processing_time)
+
+
+def read_live_bounces(spark: SparkSession, work: str) -> DataFrame:
+    return (read_batch_log(spark, f"{work}/out", LIVE_BOUNCES_SCHEMA)
+            .select("msg_id", "cdate", "userid", F.col("batch_id").alias("batch_no"), "batch_bounces"))
+
+
+def news_stream_bounces_live(spark: SparkSession, root: str, work: str | None = None, processing_time: str = "5 seconds") -> DataFrame:
+    """Read the topic in timed micro-batches until none is waiting; return every view with its batch and that batch's bounces."""
+    work = work or run_folder(spark, "news-live-bounces")
+    query = start_live_bounces(stream_table(spark, root, "news_messages"), work, processing_time)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_live_bounces(spark, work)
+
+
+# ------------------------------------------------------- redeliveries
+
+DELIVERY_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+                                T.StructField("value", T.StringType())])
+REDELIVERY_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
+                                  T.StructField("first_msg_id", T.LongType()), T.StructField("first_arrival_ts", T.TimestampType())])
+
+
+def redeliveries_writer(work: str, limit_minutes: int = 60):
+    """foreachBatch: pair the batch's messages with deliveries of the same value, in this batch or before.
+
+    Messages are kept in a log by batch. A batch reads back only the arrivals that its own could
+    meet within the limit, and of these only values that it holds. A message that arrived out of
+    order may be an earlier first delivery; the pairs it changes are written again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch_log(f"{work}/messages")(batch.select(*DELIVERY_SCHEMA.names), batch_id)
+        log = read_batch_log(spark, f"{work}/messages", DELIVERY_SCHEMA).where(F.col("batch_id") <= batch_id)
+        new = log.where(F.col("batch_id") == batch_id)
+        oldest, newest = new.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+        reach = F.expr(f"INTERVAL {limit_minutes} MINUTES")
+        near = log.where(F.col("arrival_ts").between(F.lit(oldest) - reach, F.lit(newest) + reach))
+        pairs = redeliveries(near.join(new.select("value").distinct(), "value", "left_semi"), limit_minutes)
+        batch_log(f"{work}/out")(pairs.where(F.col("arrival_ts") >= F.lit(oldest)), batch_id)
+    return write
+
+
+def start_redeliveries(messages: DataFrame, work: str, limit_minutes: int = 60, available_now: bool = True, processing_time: str = "5 seconds"):
+    return _start(messages, "news_redeliveries", f"{work}/checkpoint", "append", redeliveries_writer(work, limit_minutes),
+                  available_now, processing_time)
+
+
+def read_redeliveries(spark: SparkSession, work: str) -> DataFrame:
+    """One row per redelivery, with the earliest first delivery that any batch found."""
+    first = F.min(F.struct("first_arrival_ts", "first_msg_id"))
+    return (read_batch_log(spark, f"{work}/out", REDELIVERY_SCHEMA).groupBy("msg_id", "arrival_ts").agg(first.alias("first"))
+            .select("msg_id", "arrival_ts", "first.first_msg_id", "first.first_arrival_ts"))
+
+
+def news_redeliveries(spark: SparkSession, root: str, work: str | None = None, limit_minutes: int = 60) -> DataFrame:
+    """Run (or resume, given the same ``work``) the pairing of redelivered messages with their first delivery within the hour before."""
+    work = work or run_folder(spark, "news-redeliveries")
+    run_available(start_redeliveries(stream_table(spark, root, "news_messages"), work, limit_minutes))
+    return read_redeliveries(spark, work)

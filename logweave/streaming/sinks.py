@@ -7,6 +7,9 @@ aggregations the batch rows are the new absolute values of changed keys;
 ``latest_by_key`` reads the table back as one row per key (the row of the
 highest batch id), i.e. an upsert applied on read. ``compact`` rewrites that
 view as a plain table when the log grows long.
+
+``versioned_upsert`` keeps one stored row per key instead. Every batch writes the
+whole table as a new version, which readers take up once it is complete.
 """
 
 from __future__ import annotations
@@ -53,6 +56,45 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str
     latest_by_key(spark, path, schema, keys).write.parquet(out)
 
 
+def complete_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Numbers of the versions under ``path`` that were written to their end, ascending; optionally only those ``before`` one."""
+    ensure_folder(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    found = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    return sorted(no for no in found if (before is None or no < before)
+                  and fs.exists(hadoop.Path(f"{path}/version={no}/_SUCCESS")))  # Spark adds this file last
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The latest complete version of a table kept by ``versioned_upsert``; empty when there is none."""
+    versions = complete_versions(spark, path, before)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
+
+
+def versioned_upsert(path: str, schema: T.StructType, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that replaces the rows of the batch's keys in the table under ``path``.
+
+    The table of batch n is the latest complete one before n, with the batch's rows in place
+    of older ones of the same keys. It has one row per key, and a retried batch gives the same
+    table. A batch that fails leaves the earlier version in use. Every batch rewrites the
+    table, so this suits tables that are small beside the stream. Keys must not be NULL.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            old = read_version(batch.sparkSession, path, schema, before=batch_id)
+            kept = old.join(batch.select(*keys), keys, "left_anti").select(*schema.names)
+            kept.unionByName(batch.select(*schema.names)).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        finally:
+            batch.unpersist()
+    return write
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     query.awaitTermination()

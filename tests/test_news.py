@@ -24,7 +24,6 @@ WHOLE = [
     (news.news_message_totals, news.MESSAGE_TOTALS_SQL),
     (news.news_message_dedup, news.FIRST_DELIVERIES_SQL),
     (news.news_log_distinct_rows, news.NEWS_LOG_DISTINCT_SQL),
-    (news.news_section_day_grid, news.SECTION_DAY_GRID_SQL),
 ]
 
 

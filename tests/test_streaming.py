@@ -5,13 +5,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from logweave.plans import devices, news, visits, words
+from logweave.plans import deliveries, devices, news, visits, words
 from logweave.streaming import devices as sdev
 from logweave.streaming import events as sev
 from logweave.streaming import news as snews
 from logweave.streaming import visits as svis
 from logweave.streaming import words as swords
-from logweave.streaming.sinks import run_available
+from logweave.sources import jdbc
+from logweave.streaming.sinks import read_version, run_available, versioned_upsert
 from logweave.tables import stream_table
 from tests.helpers import assert_same_rows, data_root, duck, duck_rows, spark_rows
 
@@ -26,6 +27,8 @@ CASES = [
     (sdev.device_type_counts, devices.TYPE_COUNTS_SQL),
     (svis.blacklist_filter_stream, visits.ALLOWED_VISITS_SQL),
     (sev.hourly_prefix_counter, sev.PREFIX_COUNTS_SQL),
+    (sdev.device_silences, sdev.DEVICE_SILENCES_SQL),
+    (snews.news_redeliveries, deliveries.REDELIVERIES_SQL),
 ]
 
 
@@ -347,3 +350,86 @@ def test_page_views_count_messages_older_than_the_last_run(spark, scratch):
     write_part(feed, "news_messages", 2, [message(2, T0), message(3, T0 + dt.timedelta(minutes=30))], MESSAGES)
     counts = {r.batch_start: r.pv_count for r in snews.news_stream_page_pv(spark, feed, work).collect()}
     assert counts == {T0.replace(tzinfo=None): 1, (T0 + dt.timedelta(minutes=30)).replace(tzinfo=None): 2}
+
+
+def reading_rows(start, readings):
+    """Made-up readings, given as device and hours after the first."""
+    return [{"line_id": start + i, "arrival_ts": T0 + dt.timedelta(hours=hours), "line": f"{device},gauge,1.5,2024-03-01"}
+            for i, (device, hours) in enumerate(readings)]
+
+
+def test_silences_span_restarts_and_late_readings(spark, scratch):
+    feed, work = scratch + "/feed", scratch + "/work"
+
+    def silences():
+        run_available(sdev.start_active_stretches(stream_table(spark, feed, "device_readings", 1), work))
+        hours = {None: None} | {(T0 + dt.timedelta(hours=h)).replace(tzinfo=None): h for h in range(200)}
+        return sorted(((r.device, hours[r.last_seen], hours[r.next_seen]) for r in sdev.read_silences(spark, work).collect()), key=str)
+
+    write_part(feed, "device_readings", 1, reading_rows(0, [("a", 0), ("b", 0), ("a", 12)]), LINES)
+    assert silences() == []  # a pause of exactly the limit is none
+    write_part(feed, "device_readings", 2, reading_rows(10, [("a", 40), ("b", 1)]), LINES)
+    assert silences() == [("a", 12, 40), ("b", 1, None)]
+    write_part(feed, "device_readings", 3, reading_rows(20, [("a", 25), ("b", 30)]), LINES)  # the first comes late
+    assert silences() == [("a", 12, 25), ("a", 25, 40), ("b", 1, 30)]
+
+
+def test_live_bounces_belong_to_the_batch_that_read_them(spark, scratch):
+    feed, work = scratch + "/feed", scratch + "/work"
+    view = "2024-03-01 1709251244262 {} 100 sport view"
+    for part, readers in enumerate([(7, 7, 8, "null"), (7, "null", "null")]):  # made-up readers
+        write_part(feed, "news_messages", part, news_rows(10 * part, [view.format(reader) for reader in readers] + ["broken"]), MESSAGES)
+        for _ in range(2):  # a restart with nothing new changes nothing
+            query = snews.start_live_bounces(stream_table(spark, feed, "news_messages"), work, "1 second")
+            query.processAllAvailable()
+            query.stop()
+    found = {r.msg_id: (r.batch_no, r.batch_bounces) for r in snews.read_live_bounces(spark, work).collect()}
+    assert found == {0: (0, 2), 1: (0, 2), 2: (0, 2), 3: (0, 2), 10: (1, 1), 11: (1, 1), 12: (1, 1)}
+    batch = spark.createDataFrame(news_rows(10, [view.format(7)]), "msg_id long, topic string, kpartition int, koffset long, arrival_ts timestamp, value string")
+    snews.live_bounces_writer(f"{work}/out")(batch, 1)  # a retry replaces the batch's rows
+    assert {r.msg_id for r in snews.read_live_bounces(spark, work).where("batch_no = 1").collect()} == {10}
+
+
+def test_redeliveries_are_paired_across_restarts(spark, scratch):
+    feed, work = scratch + "/feed", scratch + "/work"
+
+    def deliveries_at(start, minutes):
+        return [{**row, "arrival_ts": T0 + dt.timedelta(minutes=minute)} for row, minute in zip(news_rows(start, ["same"] * len(minutes)), minutes)]
+
+    for part, minutes in enumerate([[10], [70, 131], [5, 140]]):  # the third part brings an earlier first delivery
+        write_part(feed, "news_messages", part, deliveries_at(10 * part, minutes), MESSAGES)
+        run_available(snews.start_redeliveries(stream_table(spark, feed, "news_messages", 1), work))
+    found = {r.msg_id: r.first_msg_id for r in snews.read_redeliveries(spark, work).collect()}
+    assert found == {0: 20, 10: 0, 21: 11}
+
+
+def test_upserted_totals_keep_one_row_and_survive_a_failed_batch(spark, scratch):
+    write = versioned_upsert(scratch, sev.PREFIX_SCHEMA, ["prefix"])
+
+    def totals(rows):
+        return spark.createDataFrame(rows, sev.PREFIX_SCHEMA)
+
+    write(totals([("a", 1), ("b", 2)]), 0)
+    failing = totals([("a", 9)]).selectExpr("prefix", "CASE WHEN line_count = 9 THEN raise_error('made-up failure') ELSE line_count END AS line_count")
+    with pytest.raises(Exception, match="made-up failure"):
+        write(failing, 1)
+    assert sorted(spark_rows(read_version(spark, scratch, sev.PREFIX_SCHEMA))) == [("a", 1), ("b", 2)]
+    for _ in range(2):  # the retry, and one more
+        write(totals([("a", 3), ("c", 1)]), 1)
+        assert sorted(spark_rows(read_version(spark, scratch, sev.PREFIX_SCHEMA))) == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_database_snapshot_changes_as_a_whole(spark):
+    conn = jdbc.connection(spark)
+    jdbc.replace_rows(spark.createDataFrame([("a", 1), ("b", 2)], "word string, word_count long"), conn, "totals")
+    jdbc.write_table(spark.createDataFrame([(None,)], "other long"), conn, "unfit")
+    # made-up fault: a trigger that fails once the old rows are deleted
+    session = jdbc._open(spark, conn)
+    statement = session.createStatement()
+    statement.executeUpdate('CREATE TRIGGER refuse AFTER DELETE ON totals REFERENCING OLD AS gone FOR EACH ROW '
+                            'INSERT INTO unfit VALUES (1 / (gone."word_count" - 2))')
+    statement.close()
+    session.close()
+    with pytest.raises(Exception, match="zero"):
+        jdbc.replace_rows(spark.createDataFrame([("a", 5)], "word string, word_count long"), conn, "totals")
+    assert sorted((r.word, r.word_count) for r in jdbc.read_table(spark, conn, "totals").collect()) == [("a", 1), ("b", 2)]
