@@ -3,14 +3,15 @@
 Texts are dealt into partitions by a hash, and each partition builds an
 open-addressing table (a Python ``dict``, which compares whole keys) of its
 distinct texts. A table takes no new text once it holds its limit of bytes. Texts
-that found no place are written out and dealt again by another hash, until every
-partition has fitted. Copies are first folded inside each input partition, so a
+that found no place are written out and dealt again by another hash, now into as many
+partitions as their bytes need, so one more round is nearly always the last. Copies are first folded inside each input partition, so a
 text that fills a third of the corpus still arrives as a few rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from logweave.llm.common import documents, staged
 
 TABLE_BYTES = 96 << 20
+ENTRY_BYTES = 200  # of a table, besides the text
 FOLDED = "text string, keep_id long, group_size long"
 RESOLVED = "text_sha256 string, " + FOLDED
 ROWS_OUT = 1000
@@ -67,7 +69,7 @@ def _fold(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
                 yield from ((text, *group) for text, group in table.items())
                 table, held = {}, 0
             table[text] = (keep_id, size)
-            held += len(text) + 100
+            held += sys.getsizeof(text) + ENTRY_BYTES
         yield from ((text, *group) for text, group in table.items())
 
     return _batches(folded(), ["text", "keep_id", "group_size"])
@@ -83,7 +85,7 @@ def _resolve(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
                 table[text] = _joined(table[text], keep_id, size)
             elif held <= limit:
                 table[text] = (keep_id, size)
-                held += len(text) + 100
+                held += sys.getsizeof(text) + ENTRY_BYTES
             else:
                 yield None, text, keep_id, size
         yield from ((hashlib.sha256(text.encode()).hexdigest(), None, *group) for text, group in table.items())
@@ -98,7 +100,12 @@ def equal_texts(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     done: DataFrame | None = None
     level = 0
     while done is None or not pending.isEmpty():
-        dealt = pending.repartition(F.xxhash64(F.lit(level), "text"))
+        key = F.xxhash64(F.lit(level), "text")
+        if level:
+            rows, size = pending.agg(F.count("*"), F.sum(F.octet_length("text") + ENTRY_BYTES)).first()
+            dealt = pending.repartition(1 + min(rows, 4 * size // table_bytes), key)  # a table may take up to four bytes a character
+        else:
+            dealt = pending.repartition(key)
         written = staged(dealt.mapInArrow(partial(_resolve, limit=table_bytes), RESOLVED), "equal-texts")
         fitted = written.where("text_sha256 is not null").drop("text")
         done = fitted if done is None else done.unionByName(fitted)

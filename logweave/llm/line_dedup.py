@@ -1,10 +1,11 @@
 """Removal of recurring lines by a fixed-depth tree of line templates.
 
 Lines descend the tree by their number of words and their leading words, where words
-with digits count as variable. The lines that meet in a leaf are sorted into templates
+with digits count as variable. Lines made mostly of such words, like rows of numbers,
+are compared unchanged. The lines that meet in a leaf are sorted into templates
 by their other words, each distinct line counting once. The main template has the words
 that most lines have at a place, and a wildcard elsewhere; a line belongs to it if enough
-words match. The other lines share a template if their most frequent words are the same.
+of its fixed words match. The other lines share a template if their most frequent words are the same.
 Once the lines of recurring templates are found, the rest of their leaf is sorted anew.
 Lines of templates that recur in many documents are dropped everywhere but in the
 first document that holds the template, so no line vanishes from the corpus.
@@ -20,6 +21,7 @@ from logweave.llm.common import WORD, documents, staged
 DEPTH = 3
 LEAST_DOCS = 10
 SIMILARITY = 0.6
+MOST_VARIABLE = 0.5
 VARIABLE = "<*>"
 
 
@@ -28,13 +30,19 @@ def _words(line: Column) -> Column:
                        lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word))
 
 
+def _mostly_fixed(line: Column, n_words: Column) -> Column:
+    with_digits = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"))
+    return with_digits <= MOST_VARIABLE * n_words
+
+
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line that has words: ``doc_id, text_hash, at, line, leaf``."""
+    """Every line that has words: ``doc_id, text_hash, at, line, leaf``; lines made mostly of variable words share a leaf only if equal."""
     leading = f"{WORD}(?:[\\x20\\x09-\\x0D]+{WORD}){{0,{depth - 1}}}"
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .withColumn("n_words", F.regexp_count("line", F.lit(WORD))).where("n_words > 0")
             .select("doc_id", "text_hash", "at", "line",
-                    F.xxhash64("n_words", _words(F.regexp_extract("line", leading, 0))).alias("leaf")))
+                    F.when(_mostly_fixed(F.col("line"), F.col("n_words")), F.xxhash64("n_words", _words(F.regexp_extract("line", leading, 0))))
+                    .otherwise(F.xxhash64(F.regexp_extract_all("line", F.lit(WORD), F.lit(0)))).alias("leaf")))
 
 
 def _in_many_documents(lines: DataFrame, key: str, least_docs: int) -> DataFrame:
@@ -54,11 +62,13 @@ def _templates(lines: DataFrame, similarity: float) -> DataFrame:
     main = (common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("main"))
             .select("leaf", F.col("main.word").alias("main")))
     main = staged(main, "main-templates")  # so that the join may split a busy leaf
-    alike = F.size(F.filter(F.zip_with("words", "main", lambda word, common: word == common), lambda same: same))
-    of_main = F.when(alike >= similarity * F.size("words"), F.xxhash64("leaf", "main"))
+    fixed = F.filter("words", lambda word: word != VARIABLE)
+    alike = F.size(F.filter(F.zip_with("words", "main", lambda word, common: (word == common) & (word != VARIABLE)), lambda same: same))
+    of_main = F.when(alike >= similarity * F.size(fixed), F.xxhash64("leaf", "main"))
     judged = staged(lines.join(main, "leaf", "left").select("line", "leaf", "words", of_main.alias("template")), "judged-lines")
     # the other lines go by their most frequent words, as many as have to match
-    others = judged.where("template is null").select("leaf", "line", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    others = judged.where("template is null").select("leaf", "line", F.size(fixed).alias("size"), F.posexplode("words").alias("place", "word"))
+    others = others.where(F.col("word") != VARIABLE)
     ranked = (others.join(counts.where("n > 1"), ["leaf", "place", "word"]).groupBy("line", "leaf", "size")
               .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "place", "word"))).alias("ranked")))
     needed = F.ceil(similarity * F.col("size")).cast("int")
@@ -98,7 +108,8 @@ def without_recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int
     """
     drop = recurring_lines(docs, depth, least_docs, similarity).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "at")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
-    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("at", i)), "\n")
+    lines = F.split("doc.text", "\n")
+    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "at"), lambda i: F.get(lines, i)), "\n")
     text = F.when(F.col("at").isNull(), F.col("doc.text")).otherwise(kept)
     joined = rows.join(drop, F.col("row_id").eqNullSafe(F.col("of")) & (F.col("row_hash") == F.col("hash")), "left")
     return joined.select(*[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns])

@@ -17,25 +17,28 @@ from logweave.llm.common import WORD, documents
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
-# frequent function words of English, French, German and Spanish
+# frequent function words of the languages below: English, French, German and Spanish
 STOP_WORDS = ("a and are as at be by de del den der des die du el en est et for für from in is it la las le les los mit of on para "
               "por pour que qui se that the this to un una und une von was with y zu").split()
 
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
 
 class Rule(NamedTuple):
-    """A text passes if ``count / per`` lies between the bounds."""
+    """A text passes if ``count / per`` lies between the bounds, or if the rule is for other languages only."""
 
     name: str
     count: str
     per: str
     least: float
     most: float
+    languages: tuple[str, ...] | None = None  # None: all
 
 
 RULES = (
     Rule("word length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols", "n_symbols", "n_words", 0.0, 0.2),
-    Rule("stop words", "n_stop_words", "n_words", 0.02, 0.8),
+    Rule("stop words", "n_stop_words", "n_words", 0.02, 0.8, STOP_WORD_LANGUAGES),
     Rule("repeated lines", "n_dup_lines", "n_lines", 0.0, 0.4),
 )
 
@@ -103,29 +106,38 @@ def base_failed(counts: Column, least_words: int = 20, most_repeated: float = 0.
     return (counts["n_words"] < least_words) | (counts["n_repeat_words"] > most_repeated * counts["n_words"])
 
 
-def passes(counts: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """True if the text passes the base check and every rule."""
+def passes(counts: Column, lang: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """True if the text passes the base check and every rule for its language; a null language has the rules for all."""
     verdict = ~base_failed(counts)
     for rule in rules:
         ratio = F.try_divide(counts[rule.count], counts[rule.per])
-        verdict = verdict & F.coalesce(ratio.between(rule.least, rule.most), F.lit(False))
+        other = F.lit(False) if rule.languages is None else ~F.coalesce(lang.isin(*rule.languages), F.lit(False))
+        verdict = verdict & (other | F.coalesce(ratio.between(rule.least, rule.most), F.lit(False)))
     return verdict
 
 
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+
+
 def judged(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id``, the counts, ``base_failed`` and ``kept`` for every row of ``docs``.
 
-    A null or empty text has no words and fails. Repeated rows are judged alike.
+    A null or empty text has no words and fails. Repeated rows are judged alike. ``docs`` may
+    do without ``lang``.
     """
     counts = F.col("counts")
-    return (docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
-            .select("doc_id", "counts.*", base_failed(counts).alias("base_failed"), passes(counts, rules).alias("kept")))
+    return (docs.select("doc_id", _language(docs).alias("lang"), text_counts(F.col("text")).alias("counts"))
+            .select("doc_id", "counts.*", base_failed(counts).alias("base_failed"), passes(counts, F.col("lang"), rules).alias("kept")))
 
 
 def good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
-    return (docs.select(F.struct("*").alias("doc"), text_counts(F.col("text")).alias("counts"))
-            .where(passes(F.col("counts"), rules)).select("doc.*"))
+    """The rows of ``docs`` that pass, with all their columns.
+
+    Null and empty texts don't pass. Repeated rows all stay or all go; an empty table gives an empty one.
+    """
+    return (docs.select(F.struct("*").alias("doc"), _language(docs).alias("lang"), text_counts(F.col("text")).alias("counts"))
+            .where(passes(F.col("counts"), F.col("lang"), rules)).select("doc.*"))
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ join walks it with pairs of nodes at equal depth, adds up the bits in which thei
 paths differ, and gives up a pair once these exceed the allowed distance. The top of
 the trie is dealt out: each pair of subtrees within the distance is one group of
 rows. A group returns as many links as hold its fingerprints together, not all pairs.
+Groups too large for a task are dealt out again, further down the trie.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ MOST_BITS = 2
 HASH_SEED = 42
 SUBTREE_SIZE = 1 << 16
 LEAST_PREFIX = 6
+DEEPER = 8
 FRONTIER = 1 << 19
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -112,9 +114,13 @@ def near_links(prints: np.ndarray, middle: int, top_bit: int, most_bits: int) ->
     return _forest(np.concatenate(found_a), np.concatenate(found_b), size)
 
 
-def linked_prints(prints: DataFrame, most_bits: int = MOST_BITS, subtree_size: int = SUBTREE_SIZE) -> DataFrame:
-    """Links ``a, b`` that connect the distinct ``fingerprint`` values within ``most_bits`` bits."""
-    depth = max(LEAST_PREFIX, (prints.count() // subtree_size).bit_length())
+def linked_prints(prints: DataFrame, most_bits: int = MOST_BITS, subtree_size: int = SUBTREE_SIZE, depth: int = 0) -> DataFrame:
+    """Links ``a, b`` that connect the distinct ``fingerprint`` values within ``most_bits`` bits.
+
+    Subtrees below the top ``depth`` bits are joined in one task each, unless a pair of them
+    has more than twice ``subtree_size`` fingerprints.
+    """
+    depth = depth or max(LEAST_PREFIX, (prints.count() // subtree_size).bit_length())
     masks = [mask for mask in range(1 << depth) if mask.bit_count() <= most_bits]
     prefix = F.shiftrightunsigned("fingerprint", 64 - depth)
 
@@ -122,14 +128,21 @@ def linked_prints(prints: DataFrame, most_bits: int = MOST_BITS, subtree_size: i
         values = np.sort(group["fingerprint"].to_numpy().view(np.uint64))
         tops = values >> np.uint64(64 - depth)
         middle = int(np.searchsorted(tops, tops[-1]))
-        if group["mask"].iloc[0] and not middle:
-            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)  # the other subtree is empty
         a, b = near_links(values, middle, 63 - depth, most_bits)
         return pd.DataFrame({"a": values[a].view(np.int64), "b": values[b].view(np.int64)})
 
     pairs = (prints.select("fingerprint", prefix.alias("prefix"), F.explode(F.array(*map(F.lit, masks))).alias("mask"))
              .withColumn("low", F.least("prefix", F.col("prefix").bitwiseXOR(F.col("mask")))))
-    return pairs.groupBy("low", "mask").applyInPandas(link, "a long, b long")
+    both = (F.col("mask") == 0) | (F.min("prefix") < F.max("prefix"))  # else the other subtree is empty
+    groups = staged(pairs.groupBy("low", "mask").agg(F.count("*").alias("size"), both.alias("both")).where("size > 1 AND both"), "subtree-pairs")
+    large = groups.where(F.col("size") > 2 * subtree_size)
+    small = (pairs.join(groups.where(F.col("size") <= 2 * subtree_size), ["low", "mask"], "left_semi")
+             .groupBy("low", "mask").applyInPandas(link, "a long, b long"))
+    if large.isEmpty():
+        return small
+    # every near pair in a large group has both ends among these fingerprints
+    left = staged(pairs.join(large, ["low", "mask"], "left_semi").select("fingerprint").distinct(), "large-subtree-prints")
+    return small.unionByName(linked_prints(left, most_bits, subtree_size, min(depth + DEEPER, 60)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

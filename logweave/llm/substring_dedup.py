@@ -55,16 +55,20 @@ def recompressed(names: np.ndarray, rounds: int = ROUNDS, longest: int = LONGEST
     low = np.arange(len(names))
     high = low + 1
     for turn in range(rounds):
-        # runs of equal symbols; where a run ends depends on both neighbours
+        # runs of equal symbols; where a run ends, and so its length, depends on both neighbours
         new = np.concatenate([[True], (names[1:] != names[:-1]) | (names[1:] == 0)])
         first = np.flatnonzero(new)
         times = np.diff(np.append(first, len(names)))
         long_run = (times > 1) & (times * length[first] > longest)
+        run, at = np.cumsum(new) - 1, np.arange(len(names))
+        before, after = first[run] - 1, (first + times)[run]
+        # that a run is too long shows within so many symbols of any of its own
+        enough = np.where(long_run[run], longest // length, len(names))
+        low, high = low[np.maximum(np.maximum(before, at - enough), 0)], high[np.minimum(np.minimum(after, at + enough), len(names) - 1)]
         if long_run.any():  # too long for one symbol: stays as it is
             new |= np.repeat(long_run, times)
             first = np.flatnonzero(new)
             times = np.diff(np.append(first, len(names)))
-        low, high = _neighbour(low, -1), _neighbour(high, 1)
         last = first + times - 1
         low, high, length = low[first], high[last], length[first] * times
         names = np.where(times > 1, _mixed(names[first] * _U(31) + times.astype(_U)), names[first])
@@ -197,7 +201,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                  .select("sequence", "first.doc_id", "first.text_hash", "anchors"))
     sequences = staged(sequences, "distinct-sequences")
     anchors = sequences.select("sequence", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     searched = (anchors.join(shared, "anchor").groupBy("sequence").agg(F.collect_list("anchor").alias("shared"))
                 .join(sequences.drop("anchors"), "sequence")
                 .orderBy(F.col("doc_id").asc_nulls_last(), "text_hash")
@@ -207,8 +211,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     found = staged(texts.join(searched, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
                    .select("text", "no", "sequence", "shared"), "searched-texts", "zstd")
     windows = staged(found.select("text", "no", "shared").mapInArrow(_windows(window), "one long, two int, no long, at int"), "windows")
-    firsts = (windows.groupBy("one", "two").agg(F.min("no").alias("first_no"), F.max("no").alias("last_no"))
-              .where("first_no < last_no").drop("last_no"))
+    firsts = staged(windows.groupBy("one", "two").agg(F.min("no").alias("first_no"), F.max("no").alias("last_no"))
+                    .where("first_no < last_no").drop("last_no"), "first-windows")  # so that the join may split a frequent window
     repeats = windows.join(firsts, ["one", "two"]).where("no > first_no").groupBy("no").agg(F.collect_set("at").alias("starts"))
     cut = (found.join(repeats, "no").select("text", "sequence", "starts").mapInArrow(_without(window), "sequence string, cut long, kept_text string")
            .dropDuplicates(["sequence"]))

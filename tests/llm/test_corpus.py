@@ -206,3 +206,109 @@ def test_trie_links_join_every_near_pair():
     near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 2
     parts = simhash._forest(*np.nonzero(near), len(prints))
     assert (a == parts[0]).all() and (b == parts[1]).all()
+
+
+def test_rows_of_numbers_stay_unless_they_recur_unchanged(spark):
+    made = [(i, f"{i + 10} {i * 7} {i * i + 3}\nrow {i} {i + 1} {i + 2}\n1 2 3") for i in range(12)]  # made-up tables
+    found = line_dedup.without_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(i, text if i == 0 else text.removesuffix("\n1 2 3")) for i, text in made]
+
+
+def test_passages_beside_runs_of_equal_words_are_found(spark):
+    rng = np.random.default_rng(4)
+    own = iter(range(1_000_000))
+    made = []
+    for i in range(120):
+        passage = " ".join(f"p{i % 12}x{j}" for j in range(rng.integers(20, 60)))
+        edges = [" ".join(str(rng.choice(["-", "a b", "=="])) for _ in range(1)) for _ in range(2)]
+        runs = [" ".join([edge] * int(rng.integers(3, 30))) for edge in edges]
+        made.append((i, " ".join([*(f"o{next(own)}" for _ in range(3)), runs[0], passage, runs[1], *(f"o{next(own)}" for _ in range(3))])))
+    first, expected = {}, {}
+    for i, text in made:
+        words = text.split()
+        windows = [tuple(words[at:at + 50]) for at in range(len(words) - 49)]
+        expected[i] = len({j for at, window in enumerate(windows) if first.setdefault(window, i) < i for j in range(at, at + 50)})
+    found = substring_dedup.without_repeats(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == expected and sum(expected.values()) > 1000
+
+
+def test_stop_words_are_asked_for_in_their_languages_only(spark):
+    # made-up sentences of invented words, in no language with a list of stop words
+    text = " ".join(f"слово{c}" for c in "абвгдежзиклмнопрстуфхцч")
+    made = [(1, text, "ru"), (2, text, "en"), (3, text, None)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.judged(docs).collect()} == {1: True, 2: False, 3: True}
+    assert sorted(r.doc_id for r in quality.good_documents(docs).collect()) == [1, 3]
+
+
+def test_quality_counts_match_plain_counting(spark):
+    rng = np.random.default_rng(6)
+    texts = ["".join(rng.choice(list("ab#|<é😀 \n\n\t\x1c"), rng.integers(0, 400), p=[.2, .15, .03, .03, .03, .03, .03, .3, .08, .08, .02, .02])) for _ in range(80)]
+    for r in quality.judged(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[r.doc_id]
+        words, lines = WORDS.findall(text), [line for line in text.split("\n") if WORDS.search(line)]
+        runs = collections.Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {j for i in range(len(words) - 7) if runs[tuple(words[i:i + 8])] > 1 for j in range(i, i + 8)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
+def test_mix_follows_weights_and_limits(spark):
+    sizes = {"a": 4000, "b": 4000, "c": 300, None: 1700}  # c is too small for its share
+    made = [(i, " ".join(["w"] * 10), source) for i, source in enumerate(source for source, size in sizes.items() for _ in range(size // 10))]
+    found = mixing.mixed_amounts(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    by_source = collections.defaultdict(list)
+    for r in found:
+        by_source[made[r.doc_id][2]].append(r)
+    # 15,000 words by weights 3, 1, 2 and 3, none above twice its source
+    targets, left, open_sources = {}, 15_000.0, dict(zip(["a", "b", "c", None], [3, 1, 2, 3]))
+    while open_sources:
+        share = left / sum(open_sources.values())
+        full = [source for source, weight in open_sources.items() if share * weight > 2 * sizes[source]]
+        for source in full or list(open_sources):
+            targets[source] = 2 * sizes[source] if full else share * open_sources[source]
+            left -= targets[source]
+            del open_sources[source]
+    for source, rows_of in by_source.items():
+        assert math.isclose(rows_of[0].target, targets[source]) and {r.source_size for r in rows_of} == {sizes[source]}
+        assert abs(sum(r.taken for r in rows_of) - targets[source]) <= 40 and max(r.taken for r in rows_of) <= 20
+
+
+def test_patterns_match_plain_search(spark):
+    # made-up addresses and numbers; two card numbers pass the checksum
+    texts = ["mail a.b@c-d.org, or x@y and 10.0.0.256 but 10.0.0.25 here", "card 4111 1111 1111 1111 or 4111-1111-1111-1112", "call +49 (0)30 1234567 now",
+             "1.2.3.4.5 5500 0000 0000 0004", "é😀 q@r.de", None, ""]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(part) <= 255 for part in value.split(".")) if kind == "ip" else False,
+                "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}[kind]
+
+    for r in pii.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        expected = sorted((m.start(), k, m.end()) for k, (kind, pattern) in enumerate(patterns.items())
+                          for m in re.finditer(pattern, texts[r.doc_id] or "") if valid(kind, m.group()))
+        assert [(s.start, s.kind, s.end) for s in r.base] == expected
+
+
+def test_large_subtrees_are_dealt_out_again(spark):
+    rng = np.random.default_rng(8)
+    hot = np.uint64(0x1234 << 48) ^ (rng.integers(0, 1 << 12, 150, dtype=np.uint64) << np.uint64(40))  # a common prefix
+    prints = np.unique(np.concatenate([hot, rng.integers(0, 1 << 63, 50, dtype=np.uint64)]))
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    links = simhash.linked_prints(table, subtree_size=16).collect()
+    at = {int(p): i for i, p in enumerate(prints.view(np.int64))}
+    found = simhash._forest(np.array([at[r.a] for r in links]), np.array([at[r.b] for r in links]), len(prints))
+    near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 2
+    expected = simhash._forest(*np.nonzero(near), len(prints))
+    assert all((a == b).all() for a, b in zip(found, expected))
+
+
+def test_exact_groups_finish_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(exact_dedup, "staged", lambda df, purpose, write=exact_dedup.staged: rounds.append(purpose) or write(df, purpose))
+    docs = spark.range(400).selectExpr("id doc_id", "concat('text ', id) text").repartition(2)
+    assert exact_dedup.exact_groups(docs, 4000).count() == 400 and len(rounds) <= 3
