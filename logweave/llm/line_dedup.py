@@ -30,9 +30,9 @@ def _words(line: Column) -> Column:
                        lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word))
 
 
-def _mostly_fixed(line: Column, n_words: Column) -> Column:
+def _mostly_variable(line: Column, n_words: Column) -> Column:
     with_digits = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"))
-    return with_digits <= MOST_VARIABLE * n_words
+    return line.rlike("[0-9]") & (with_digits > MOST_VARIABLE * n_words)  # most lines have no digit and need no count
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -41,8 +41,8 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .withColumn("n_words", F.regexp_count("line", F.lit(WORD))).where("n_words > 0")
             .select("doc_id", "text_hash", "at", "line",
-                    F.when(_mostly_fixed(F.col("line"), F.col("n_words")), F.xxhash64("n_words", _words(F.regexp_extract("line", leading, 0))))
-                    .otherwise(F.xxhash64(F.regexp_extract_all("line", F.lit(WORD), F.lit(0)))).alias("leaf")))
+                    F.when(_mostly_variable(F.col("line"), F.col("n_words")), F.xxhash64(F.regexp_extract_all("line", F.lit(WORD), F.lit(0))))
+                    .otherwise(F.xxhash64("n_words", _words(F.regexp_extract("line", leading, 0)))).alias("leaf")))
 
 
 def _in_many_documents(lines: DataFrame, key: str, least_docs: int) -> DataFrame:
