@@ -32,7 +32,8 @@ def _words(line: Column) -> Column:
 
 def _mostly_variable(line: Column, n_words: Column) -> Column:
     with_digits = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"))
-    return line.rlike("[0-9]") & (with_digits > MOST_VARIABLE * n_words)  # most lines have no digit and need no count
+    numbers = F.regexp_count(line, F.lit("[0-9]++"))  # never fewer than the words with digits, and quicker to count
+    return (numbers > MOST_VARIABLE * n_words) & (with_digits > MOST_VARIABLE * n_words)
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -108,8 +109,11 @@ def without_recurring_lines(docs: DataFrame, depth: int = DEPTH, least_docs: int
     """
     drop = recurring_lines(docs, depth, least_docs, similarity).select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "at")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
-    lines = F.split("doc.text", "\n")
-    kept = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "at"), lambda i: F.get(lines, i)), "\n")
+
+    def without_dropped(lines: Column) -> Column:
+        return F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "at"), lambda i: F.get(lines, i)), "\n")
+
+    kept = F.element_at(F.transform(F.array(F.split("doc.text", "\n")), without_dropped), 1)  # so that the text is split once
     text = F.when(F.col("at").isNull(), F.col("doc.text")).otherwise(kept)
     joined = rows.join(drop, F.col("row_id").eqNullSafe(F.col("of")) & (F.col("row_hash") == F.col("hash")), "left")
     return joined.select(*[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns])
