@@ -78,6 +78,11 @@ def utc_date_of_millis(ms: Column | str) -> Column:
                   F.date_from_unix_date(days.cast("int")))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp (independent of the session zone)."""
+    return utc_date_of_millis(F.unix_millis(_col(ts)))
+
+
 def floor_time(ts: Column | str, seconds: int) -> Column:
     """A timestamp rounded down to a multiple of ``seconds`` since the epoch."""
     micros = F.unix_micros(_col(ts))

@@ -8,11 +8,13 @@ shuffle, so a burst window costs little more than a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import PRODUCT_HIT
 from logweave.functions.text import fields
+from logweave.functions.values import utc_date
+from logweave.operators.ranking import top_n_per_group
 from logweave.operators.windows import window_counts, window_top_n
 from logweave.plans.sqlparts import windows_sql
 from logweave.tables import read_table
@@ -57,6 +59,29 @@ def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return top_products(read_table(spark, root, "product_hits"))
 
 
+def trending_keywords(lines: DataFrame, n: int = 10, days: int = 7) -> DataFrame:
+    """Per date, the n keywords whose searches rose most above their daily mean of the ``days`` before.
+
+    Keywords are compared without surrounding spaces and in lower case. Dates less than
+    ``days`` after the first date of any line aren't ranked. Growth is ranked as a whole
+    number of searches times ``days``, so rounding breaks no ties.
+    """
+    searches = (search_keywords(lines).select(utc_date("arrival_ts").alias("search_date"), F.lower(F.trim("keyword")).alias("keyword"))
+                .where("keyword != ''").groupBy("search_date", "keyword").agg(F.count(F.lit(1)).alias("searches")))
+    before = Window.partitionBy("keyword").orderBy(F.unix_date("search_date")).rangeBetween(-days, -1)
+    first = lines.agg(F.min(utc_date("arrival_ts"))).scalar()
+    rising = (searches.withColumn("week_before", F.coalesce(F.sum("searches").over(before), F.lit(0)))
+              .withColumn("rise", F.col("searches") * days - F.col("week_before"))
+              .where((F.col("rise") > 0) & (F.date_diff("search_date", first) >= days)))
+    return (top_n_per_group(rising, ["search_date"], [F.desc("rise"), F.desc("searches"), F.asc("keyword")], n)
+            .select("search_date", "rank_no", "keyword", "searches", "week_before", (F.col("searches") - F.col("week_before") / days).alias("growth")))
+
+
+def search_trending_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten keywords that rose most on each day against the week before."""
+    return trending_keywords(read_table(spark, root, "search_lines"))
+
+
 _KEYWORDS = "(SELECT arrival_ts, string_split(line, ',')[2] AS keyword FROM search_lines WHERE len(string_split(line, ',')) >= 2)"
 
 SEARCH_WINDOW_COUNTS_SQL = f"""
@@ -87,3 +112,19 @@ SELECT * FROM (
         GROUP BY window_start, window_end, category, product))
 WHERE rank_no <= 3
 """
+
+SEARCH_TRENDING_SQL = """
+WITH searches AS (
+  SELECT CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS search_date, lower(trim(string_split(line, ',')[2], ' ')) AS keyword, count(*) AS searches
+  FROM search_lines WHERE len(string_split(line, ',')) >= 2 GROUP BY 1, 2
+), weeks AS (
+  SELECT *, CAST(coalesce(sum(searches) OVER (PARTITION BY keyword ORDER BY search_date
+                 RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS BIGINT) AS week_before
+  FROM searches WHERE keyword <> ''
+)
+SELECT search_date, CAST(row_number() OVER (PARTITION BY search_date ORDER BY 7 * searches - week_before DESC, searches DESC, keyword) AS INTEGER) AS rank_no,
+       keyword, searches, week_before, searches - week_before / 7 AS growth
+FROM weeks
+WHERE 7 * searches > week_before AND search_date >= (SELECT CAST(make_timestamp(epoch_us(min(arrival_ts))) AS DATE) FROM search_lines) + 7
+QUALIFY rank_no <= 10
+"""

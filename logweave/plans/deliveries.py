@@ -1,10 +1,16 @@
-"""Repeated deliveries on the news topic."""
+"""How the news topic delivers: repeated messages, gaps and delays."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.layouts import NEWS_MESSAGE
+from logweave.functions.values import utc_date
+from logweave.operators.quantiles import exact_percentiles
+from logweave.plans.news import NEWS_EVENTS_CTE
+from logweave.tables import read_table
+
 
 def redeliveries(messages: DataFrame, limit_minutes: int = 60) -> DataFrame:
     """Every message whose value was delivered in the ``limit_minutes`` before, with the first such delivery.
@@ -39,3 +45,45 @@ SELECT msg_id, arrival_ts, found.m AS first_msg_id, found.a AS first_arrival_ts
   FROM news_messages)
 WHERE found.m <> msg_id
 """
+
+
+def topic_health(messages: DataFrame) -> DataFrame:
+    """Lost, repeated and malformed messages and delays, per topic, partition and UTC arrival date.
+
+    A message counts as redelivered if an earlier one (by arrival, then id) of its topic has the
+    same value, wherever that arrived: all but the first message of a value. Offsets that no
+    message between the day's smallest and largest carries are missing. Delays are those of valid
+    messages, from ``ts_ms`` to arrival; percentiles are values that occur, NULL without valid messages.
+    """
+    keys = ["topic", "kpartition", "arrival_date"]
+    dated = messages.withColumn("arrival_date", utc_date("arrival_ts"))
+    sent = dated.withColumn("ts_ms", NEWS_MESSAGE.record("value")["ts_ms"])
+    spread = F.max("koffset") - F.min("koffset") + 1
+    totals = sent.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("ts_ms").isNull()).alias("invalid"), (spread - F.count_distinct("koffset")).alias("missing_offsets"))
+    first = dated.groupBy("topic", "value").agg(F.min(F.struct("arrival_ts", "msg_id", "kpartition", "arrival_date")).alias("first"))
+    first = first.groupBy("topic", "first.kpartition", "first.arrival_date").agg(F.count(F.lit(1)).alias("n_first"))
+    delays = sent.withColumn("delay", F.try_subtract(F.unix_millis("arrival_ts"), "ts_ms"))
+    delays = exact_percentiles(delays, keys, "delay", {"delay_p50_ms": 50, "delay_p99_ms": 99}, width=60_000)
+    return (totals.join(first, keys, "left").join(delays, keys, "left")
+            .select(*keys, "messages", "invalid", (F.col("messages") - F.coalesce("n_first", F.lit(0))).alias("redelivered"),
+                    "missing_offsets", "delay_p50_ms", "delay_p99_ms"))
+
+
+def news_topic_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Day by day, how healthy the news topic is."""
+    return topic_health(read_table(spark, root, "news_messages"))
+
+
+TOPIC_HEALTH_SQL = NEWS_EVENTS_CTE + """, judged AS (
+  SELECT m.topic, m.kpartition, m.koffset, CAST(make_timestamp(epoch_us(m.arrival_ts)) AS DATE) AS arrival_date, e.msg_id IS NULL AS broken,
+         epoch_us(m.arrival_ts) // 1000 - e.ts_ms AS delay,
+         row_number() OVER (PARTITION BY m.topic, m.value ORDER BY m.arrival_ts, m.msg_id) AS nth
+  FROM news_messages m LEFT JOIN events e ON e.msg_id = m.msg_id
+)
+SELECT topic, kpartition, arrival_date, count(*) AS messages, count(*) FILTER (WHERE broken) AS invalid, count(*) FILTER (WHERE nth > 1) AS redelivered,
+       max(koffset) - min(koffset) + 1 - count(DISTINCT koffset) AS missing_offsets,
+       list_sort(list(delay) FILTER (WHERE NOT broken))[(count(delay) * 50 + 99) // 100] AS delay_p50_ms,
+       list_sort(list(delay) FILTER (WHERE NOT broken))[(count(delay) * 99 + 99) // 100] AS delay_p99_ms
+FROM judged GROUP BY topic, kpartition, arrival_date
+"""

@@ -17,6 +17,8 @@ from logweave.operators.ranking import top_k
 from logweave.session import run_folder
 from logweave.tables import read_table
 
+YEARS_1_TO_9999 = (-62_135_596_800_000, 253_402_300_799_999)  # first and last epoch millisecond
+HOUR_MILLIS = 3_600_000
 
 
 def heaviest_order() -> list:
@@ -164,3 +166,58 @@ def traffic_files_compact(spark: SparkSession, root: str, n: int = 8, out: str |
 
 
 TRAFFIC_ROWS_SQL = "SELECT line_id, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts, line FROM traffic_lines"
+
+
+# ------------------------------------------------------------- allowances
+
+def allowance_reached(lines: DataFrame, allowance: int = 5_000_000) -> DataFrame:
+    """When each device used up its allowance of a calendar month (UTC): ``device_id, month, reached_ms, used, over``.
+
+    ``reached_ms`` is the first time at which the bytes of the month so far, up and down,
+    are at least ``allowance``; ``used`` counts the whole month. Devices that stay below give
+    no row. Traffic is added up by hour first. Single requests are only put in order within
+    the hour that crosses the allowance, so a device with most of the traffic isn't sorted
+    as a whole.
+    """
+    volume = F.col("up").cast("decimal(28,0)") + F.col("down")
+    traffic = (TRAFFIC.parse(lines).where(F.col("ts_ms").between(*YEARS_1_TO_9999))
+               .select("device_id", F.trunc(utc_date_of_millis("ts_ms"), "month").alias("month"),
+                       F.floor(F.col("ts_ms") / HOUR_MILLIS).alias("hour"), "ts_ms", volume.alias("volume")))
+    of_month = Window.partitionBy("device_id", "month")
+    earlier = of_month.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (traffic.groupBy("device_id", "month", "hour")
+             .agg(F.sum("volume").alias("volume"), F.sum(F.greatest("volume", F.lit(0))).alias("most"))  # counts may be negative
+             .select("device_id", "month", "hour", "most", F.sum("volume").over(of_month).alias("used"), F.sum("volume").over(earlier).alias("before")))
+    crossing = (hours.where((F.col("before").isNull() | (F.col("before") < allowance)) & (F.coalesce("before", F.lit(0)) + F.col("most") >= allowance))
+                .select("device_id", "month", "hour", "used", F.coalesce("before", F.lit(0)).alias("before")))
+    moments = (traffic.join(crossing, ["device_id", "month", "hour"]).groupBy("device_id", "month", "hour", "used", "before", "ts_ms")
+               .agg(F.sum("volume").alias("volume")))
+    so_far = F.col("before") + F.sum("volume").over(Window.partitionBy("device_id", "month", "hour").orderBy("ts_ms"))
+    return (moments.withColumn("so_far", so_far).where(F.col("so_far") >= allowance)
+            .groupBy("device_id", "month").agg(F.min("ts_ms").alias("reached_ms"), F.first("used").alias("used"))
+            .select("device_id", "month", "reached_ms", _whole_bytes("used"))
+            .withColumn("over", F.col("used") - allowance))
+
+
+def device_allowance_reached(spark: SparkSession, root: str) -> DataFrame:
+    """The moment at which each device used up its monthly 5 MB, and by how much it went over."""
+    return allowance_reached(read_table(spark, root, "traffic_lines"))
+
+
+ALLOWANCE_REACHED_SQL = r"""
+WITH parts AS (
+  SELECT string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM traffic_lines
+), fields AS (
+  SELECT trim(f[2], ' ') AS device_id,
+         [CASE WHEN regexp_full_match(trim(x, ' '), '-?[0-9]+') THEN TRY_CAST(trim(x, ' ') AS BIGINT) END FOR x IN [f[1], f[3], f[4]]] AS n
+  FROM parts WHERE len(f) = 4
+), traffic AS (
+  SELECT device_id, n[1] AS ts_ms, CAST(date_trunc('month', make_timestamp(n[1] * 1000)) AS DATE) AS month, CAST(n[2] AS HUGEINT) + n[3] AS volume
+  FROM fields WHERE device_id <> '' AND n[1] BETWEEN -62135596800000 AND 253402300799999 AND n[2] IS NOT NULL AND n[3] IS NOT NULL
+), running AS (
+  SELECT *, sum(volume) OVER (PARTITION BY device_id, month ORDER BY ts_ms) AS so_far FROM traffic
+)
+SELECT device_id, month, min(ts_ms) FILTER (WHERE so_far >= 5000000) AS reached_ms, CAST(sum(volume) AS BIGINT) AS used,
+       CAST(sum(volume) AS BIGINT) - 5000000 AS over
+FROM running GROUP BY device_id, month HAVING max(so_far) >= 5000000
+"""
