@@ -60,7 +60,7 @@ class LineLayout:
     def from_ddl(cls, sep: str, ddl: str, **rules) -> "LineLayout":
         """A layout for a schema given at run time as 'name type, ...' (bigint, double,
         string, date or timestamp); ``rules`` are the other layout fields."""
-        return cls(sep=sep, schema=_schema(ddl), **rules)
+        return cls(sep=sep, schema=schema_of(ddl), **rules)
 
     def record(self, line: Column | str) -> Column:
         """The parsed record as a struct of the declared schema, NULL if invalid."""
@@ -97,11 +97,11 @@ class LineLayout:
         return valid, invalid
 
 
-_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
           "date": T.DateType(), "timestamp": T.TimestampType()}
 
 
-def _schema(ddl: str) -> T.StructType:
+def schema_of(ddl: str) -> T.StructType:
     """A StructType from 'name type, ...' with the scalar types the feeds use."""
     return T.StructType([T.StructField(name, _TYPES[kind])
                          for name, kind in (item.split() for item in ddl.split(","))])
@@ -110,7 +110,7 @@ def _schema(ddl: str) -> T.StructType:
 # Device access log: epoch ms, 16-hex-digit device id, bytes up, bytes down.
 TRAFFIC = LineLayout(
     sep="\t",
-    schema=_schema("ts_ms bigint, device_id string, up bigint, down bigint"),
+    schema=schema_of("ts_ms bigint, device_id string, up bigint, down bigint"),
     trim=("ts_ms", "device_id", "up", "down"),
     non_empty=("device_id",),
     strip_cr=True,
@@ -119,7 +119,7 @@ TRAFFIC = LineLayout(
 # News access message: date, epoch ms, user, page, section, action; 'null' marks absent values.
 NEWS_MESSAGE = LineLayout(
     sep=" ",
-    schema=_schema("cdate date, ts_ms bigint, userid bigint, pageid bigint, section string, action string"),
+    schema=schema_of("cdate date, ts_ms bigint, userid bigint, pageid bigint, section string, action string"),
     null_text="null",
     nullable=("userid", "pageid", "section"),
     choices={"action": ("view", "register")},
@@ -128,27 +128,27 @@ NEWS_MESSAGE = LineLayout(
 # Site visit: date and visitor name.
 VISIT = LineLayout(
     sep=" ",
-    schema=_schema("visit_date date, name string"),
+    schema=schema_of("visit_date date, name string"),
     non_empty=("name",),
 )
 
 # Product click: user, category, product.
 PRODUCT_HIT = LineLayout(
     sep=" ",
-    schema=_schema("user string, category string, product string"),
+    schema=schema_of("user string, category string, product string"),
     non_empty=("user", "category", "product"),
 )
 
 # Device reading: device, type, signal strength, reading date.
 DEVICE_READING = LineLayout(
     sep=",",
-    schema=_schema("device string, device_type string, signal double, device_date date"),
+    schema=schema_of("device string, device_type string, signal double, device_date date"),
     trim=("signal",),
 )
 
 # Timed word: UTC event time and a word.
 TIMED_WORD = LineLayout(
     sep=",",
-    schema=_schema("event_ts timestamp, word string"),
+    schema=schema_of("event_ts timestamp, word string"),
     non_empty=("word",),
 )

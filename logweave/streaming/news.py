@@ -7,13 +7,14 @@ by the declared layout; invalid ones never reach the typed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.layouts import NEWS_MESSAGE
+from logweave.functions.layouts import NEWS_MESSAGE, schema_of
+from logweave.functions.values import utc_date
 from logweave.plans.deliveries import redeliveries
-from logweave.plans.news import BATCH_SECONDS, batch_page_pv, parse_messages, with_batch
+from logweave.plans.news import BATCH_SECONDS, NEWS_EVENTS_CTE, batch_page_pv, parse_messages, with_batch
 from logweave.session import run_folder
 from logweave.streaming.sinks import batch_log, ensure_folder, latest_by_key, read_batch_log, run_available
 from logweave.streaming.windows import bounded
@@ -135,6 +136,47 @@ def news_stream_page_pv(spark: SparkSession, root: str, work: str | None = None)
             .agg(F.sum("pv_count").alias("pv_count")))
 
 
+# ---------------------------------------------- views as known day by day
+
+ADDED_VIEWS_SCHEMA = schema_of("cdate date, pageid bigint, known_on date, added_views bigint")
+
+
+def added_views_writer(out: str):
+    """foreachBatch: count the batch's views per log date, page and UTC date of arrival, and log them under its id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        views = parse_messages(batch).where(F.col("action") == "view")
+        batch_log(out)(views.groupBy("cdate", "pageid", utc_date("arrival_ts").alias("known_on")).agg(F.count(F.lit(1)).alias("added_views")), batch_id)
+    return write
+
+
+def start_added_views(messages: DataFrame, work: str, available_now: bool = True, processing_time: str = "5 seconds"):
+    return _start(messages, "news_added_views", f"{work}/checkpoint", "append", added_views_writer(f"{work}/out"), available_now, processing_time)
+
+
+def read_views_restated(spark: SparkSession, work: str) -> DataFrame:
+    """Per log date and page, the views known by the end of each date on which some arrived.
+
+    Views that arrive later add rows for their own date of arrival and leave earlier figures as they were.
+    """
+    so_far = Window.partitionBy("cdate", "pageid").orderBy("known_on")
+    return (read_batch_log(spark, f"{work}/out", ADDED_VIEWS_SCHEMA).groupBy("cdate", "pageid", "known_on")
+            .agg(F.sum("added_views").alias("added_views")).withColumn("views_known", F.sum("added_views").over(so_far)))
+
+
+def news_views_restated(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run (or resume, given the same ``work``) the count of views by date of arrival; return every figure ever known."""
+    work = work or run_folder(spark, "news-views-restated")
+    run_available(start_added_views(stream_table(spark, root, "news_messages"), work))
+    return read_views_restated(spark, work)
+
+
+VIEWS_RESTATED_SQL = NEWS_EVENTS_CTE + """
+SELECT cdate, pageid, CAST(make_timestamp(epoch_us(arrival_ts)) AS DATE) AS known_on, count(*) AS added_views,
+       CAST(sum(count(*)) OVER (PARTITION BY cdate, pageid ORDER BY known_on) AS BIGINT) AS views_known
+FROM events WHERE action = 'view' GROUP BY 1, 2, 3
+"""
+
+
 # ----------------------------------------------------- running totals
 
 PAGE_TOTALS_SCHEMA = T.StructType([T.StructField("cdate", T.DateType()), T.StructField("pageid", T.LongType()),

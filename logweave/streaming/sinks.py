@@ -76,6 +76,11 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, before: i
     return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
 
 
+def write_version(df: DataFrame, path: str, number: int) -> None:
+    """Store ``df`` as one version of the table under ``path``, in place of an earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{path}/version={number}")
+
+
 def versioned_upsert(path: str, schema: T.StructType, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that replaces the rows of the batch's keys in the table under ``path``.
 
@@ -89,7 +94,7 @@ def versioned_upsert(path: str, schema: T.StructType, keys: list[str]) -> Callab
         try:
             old = read_version(batch.sparkSession, path, schema, before=batch_id)
             kept = old.join(batch.select(*keys), keys, "left_anti").select(*schema.names)
-            kept.unionByName(batch.select(*schema.names)).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+            write_version(kept.unionByName(batch.select(*schema.names)), path, batch_id)
         finally:
             batch.unpersist()
     return write

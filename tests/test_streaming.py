@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logweave.plans import deliveries, devices, news, visits, words
+from logweave.streaming import alerts
 from logweave.streaming import devices as sdev
 from logweave.streaming import events as sev
 from logweave.streaming import news as snews
@@ -29,6 +30,9 @@ CASES = [
     (sev.hourly_prefix_counter, sev.PREFIX_COUNTS_SQL),
     (sdev.device_silences, sdev.DEVICE_SILENCES_SQL),
     (snews.news_redeliveries, deliveries.REDELIVERIES_SQL),
+    (snews.news_views_restated, snews.VIEWS_RESTATED_SQL),
+    (svis.visit_flood_blacklist, svis.FLOOD_LIST_SQL),
+    (alerts.device_signal_alerts, alerts.SIGNAL_ALERTS_SQL),
 ]
 
 
@@ -433,3 +437,50 @@ def test_database_snapshot_changes_as_a_whole(spark):
     with pytest.raises(Exception, match="zero"):
         jdbc.replace_rows(spark.createDataFrame([("a", 5)], "word string, word_count long"), conn, "totals")
     assert sorted((r.word, r.word_count) for r in jdbc.read_table(spark, conn, "totals").collect()) == [("a", 1), ("b", 2)]
+
+
+def test_late_views_leave_earlier_figures(spark, scratch):
+    feed, work = scratch + "/feed", scratch + "/work"
+    view = "2024-03-01 1709251244262 7 100 sport view"
+    for part, hours in enumerate([[0, 1], [5, 30], [2]]):  # the last one is delivered late
+        rows = [{**row, "arrival_ts": T0 + dt.timedelta(hours=hour)} for row, hour in zip(news_rows(10 * part, [view] * len(hours)), hours)]
+        write_part(feed, "news_messages", part, rows, MESSAGES)
+        found = sorted((r.known_on.day, r.added_views, r.views_known) for r in snews.news_views_restated(spark, feed, work).collect())
+        assert found == [[(1, 2, 2)], [(1, 2, 2), (2, 1, 3), (3, 1, 4)], [(1, 3, 3), (2, 1, 4), (3, 1, 5)]][part]
+
+
+def test_flood_list_is_the_same_in_any_order_of_batches(spark, scratch):
+    blocked = spark.createDataFrame([("bo", True), ("ann", False)], "name string, flag boolean")
+    # made-up visits in order of arrival: name and day of the visit
+    visits = [("ann", 1), ("ann", 2), ("bo", 1), ("ann", 1), ("cy", 1), ("ann", 2), ("bo", 1), ("bo", 1), ("ann", 1), ("ann", 3), ("cy", 2), ("ann", 1), ("cy", 3)]
+    rows = [{"line_id": i, "arrival_ts": T0 + dt.timedelta(minutes=i), "line": f"2024-03-0{day} {name}"} for i, (name, day) in enumerate(visits)]
+    for case, parts in enumerate([[rows], [rows[:4], rows[4:9], rows[9:]], [rows[9:], rows[4:9], rows[:4]], [rows[::2], rows[1::2]]]):
+        feed, work = f"{scratch}/feed{case}", f"{scratch}/work{case}"
+        for number, part in enumerate(parts):
+            write_part(feed, "visit_lines", number, part, LINES)
+            run_available(svis.start_flood_list(stream_table(spark, feed, "visit_lines", 1), blocked, work, daily_limit=2))
+        # the third visit of the first day lists ann, who comes twice more
+        assert [(r.name, r.line_id, r.dropped_visits) for r in svis.read_flood_list(spark, work).collect()] == [("ann", 8, 2)]
+        assert sorted(r.line_id for r in svis.read_kept_visits(spark, work).collect()) == [0, 1, 3, 4, 5, 8, 10, 12]
+
+
+def test_signal_alerts_survive_restarts_and_late_readings(spark, scratch):
+    # made-up signals, one a minute; "flat" never changes
+    signals = {"a": [1.0, 1.1, 0.9, 1.0, 7.0, 1.0, 1.2, 1.1, 0.9, 30.0, 1.0, 1.1], "flat": [0.1] * 12}
+    rows = [{"line_id": 100 * no + i, "arrival_ts": T0 + dt.timedelta(minutes=i), "line": f"{device},gauge,{signal},2024-03-01"}
+            for no, (device, values) in enumerate(signals.items()) for i, signal in enumerate(values)]
+    rows.sort(key=lambda row: row["arrival_ts"])
+
+    def alerted(parts, case):
+        feed, work = f"{scratch}/feed{case}", f"{scratch}/work{case}"
+        for number, part in enumerate(parts):
+            write_part(feed, "device_readings", number, part, LINES)
+            run_available(alerts.start_signal_alerts(stream_table(spark, feed, "device_readings", 1), work, history=4, late_minutes=5))
+        return sorted(spark_rows(alerts.read_signal_alerts(spark, work)))
+
+    whole = alerted([rows], 0)
+    assert [row[0] for row in whole] == [4, 9] and whole[0][3] == 1.0
+    assert alerted([rows[:9], rows[9:10], rows[10:]], 1) == whole
+    late = [row for row in rows if row["line_id"] in (2, 7)]  # come a few minutes after their time
+    early, rest = ([row for row in part if row not in late] for part in (rows[:12], rows[12:]))
+    assert alerted([early, late[:1], rest, late[1:]], 2) == whole
