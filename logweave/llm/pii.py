@@ -63,21 +63,34 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _sums_before(numbers: Column) -> Column:
+    """For each of ``numbers``, the sum of those before it. The array is cut into blocks of about as many numbers as there are blocks."""
+    def summed(part: Column, start: Column) -> Column:
+        none = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(part, none, lambda seen, number: F.struct(
+            (seen["sum"] + number).alias("sum"), F.concat(seen["before"], F.array(seen["sum"])).alias("before")), lambda seen: seen["before"])
+
+    length = F.greatest(F.ceil(F.sqrt(F.size(numbers))).cast("int"), F.lit(1))
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), length), lambda start: F.slice(numbers, start, length))
+    totals = lambda parts: F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, number: total + number))
+    return _let(blocks, lambda parts: F.flatten(F.zip_with(parts, summed(totals(parts), F.lit(0)), summed)))
+
+
 def spans(text: Column, pattern: Column, kind: int, valid: Callable[[Column], Column]) -> Column:
     """Matches of ``pattern`` as ``start, kind, end, value``, in code points, ``end`` exclusive."""
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-        start = lambda seen, match: seen["end"] + F.length(match["gap"])
-        end = lambda seen, match: start(seen, match) + F.length(match["value"])
-        return F.aggregate(
-            F.zip_with(gaps, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),
-            F.struct(F.lit(0).alias("end"), none.alias("spans")),
-            lambda seen, match: F.struct(end(seen, match).alias("end"), F.concat(seen["spans"], F.array(F.struct(
-                start(seen, match).alias("start"), F.lit(kind).alias("kind"), end(seen, match).alias("end"),
-                match["value"].alias("value")))).alias("spans")),
-            lambda seen: F.filter(seen["spans"], lambda span: valid(span["value"])))
+        steps = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("length"), value.alias("value")))
+
+        def at(step: Column, before: Column) -> Column:
+            start = before + step["gap"]
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + step["length"]).alias("end"), step["value"].alias("value"))
+
+        every = _let(steps, lambda steps: F.zip_with(
+            steps, _let(F.transform(steps, lambda step: step["gap"] + step["length"]), _sums_before), at))
+        return F.filter(every, lambda span: valid(span["value"]))
 
     return _let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
 
@@ -101,13 +114,11 @@ def _nearby_terms(text: Column, found: Column) -> Column:
         whole = F.concat_ws(" ", F.regexp_replace(before, r"^\S+", ""), F.regexp_replace(after, r"\S+$", ""))
         return F.struct(span["value"].alias("value"), F.array_distinct(_terms(whole)).alias("terms"))
 
-    def passed(seen: Column, span: Column) -> Column:
-        more = F.size(_terms(F.substr(text, seen["start"] + 1, span["start"] - seen["start"])))
-        return F.struct(span["start"].alias("start"), (seen["place"] + more).alias("place"),
-                        F.concat(seen["places"], F.array(seen["place"] + more)).alias("places"))
-
-    start = F.struct(F.lit(0).alias("start"), F.lit(0).alias("place"), F.array().cast("array<int>").alias("places"))
-    places = F.aggregate(found, start, passed, lambda seen: seen["places"])
+    # the terms from each span's start to the next one's, and those before the first
+    until = F.transform(found, lambda span, i: F.size(_terms(F.substr(
+        text, span["start"] + 1, F.coalesce(F.get(found, i + 1)["start"], span["start"]) - span["start"]))))
+    ahead = F.size(_terms(F.substr(text, F.lit(1), F.get(found, F.lit(0))["start"])))
+    places = _let(ahead, lambda ahead: F.transform(_let(until, _sums_before), lambda before: ahead + before))
     return F.zip_with(F.transform(found, near), places, lambda span, place: F.struct(
         span["value"].alias("value"), place.alias("place"), span["terms"].alias("terms")))
 
@@ -138,16 +149,21 @@ def revealing_terms(docs: DataFrame, base: DataFrame, least_contexts: int = LEAS
     found = base.where(F.size("base") > 0).withColumn("doc", F.xxhash64("doc_id", "text_hash"))
     spans_near = found.select("doc", F.explode("near").alias("near"))
     seen = spans_near.select(F.xxhash64("near.terms").alias("context"), "near.value", F.explode("near.terms").alias("term"))
-    surroundings = (seen.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("n_near"))
-                    .where(F.col("n_near") >= least_contexts))
+    surroundings = staged(seen.groupBy("value", "term", "context").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("n_near"))
+                          .where(F.col("n_near") >= least_contexts), "surroundings")
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     with_term = staged(words.groupBy("term").agg(F.count("*").alias("n_term")), "term-documents")
     values = staged(spans_near.groupBy("doc", "near.value").agg(F.min("near.place").alias("place")), "document-values")
     with_value = staged(values.groupBy("value").agg(F.count("*").alias("n_value")), "value-documents")
     terms = found.select("doc", F.posexplode("terms").alias("at", "term")).groupBy("doc", "term").agg(F.min("at").alias("at"))
-    # a term in too many documents can't reach the share, so most pairs end here
-    pairs = (terms.join(with_term, "term").join(values.join(with_value, "value"), "doc")
-             .where(F.col("n_term") * least_share <= F.col("n_value")))
+    # only a term and a value that are both in enough documents can stand at enough distances. All others need
+    # enough surroundings, so a long list of rare values isn't paired with every term of its document
+    frequent = [F.col("n_value") >= least_contexts, F.col("n_term") >= least_contexts]
+    valued = values.join(with_value, "value")
+    pairs = (terms.join(with_term.where(frequent[1]), "term").join(valued.where(frequent[0]), "doc")
+             .unionByName(valued.join(surroundings.join(with_term, "term").select("value", "term", "n_term"), "value")
+                          .where(~(frequent[0] & frequent[1])).join(terms, ["doc", "term"]))
+             .where(F.col("n_term") * least_share <= F.col("n_value")))  # a term in more documents can't reach the share
     both = (pairs.groupBy("value", "term", "n_value", "n_term", (F.col("at") - F.col("place")).alias("distance")).agg(F.count("*").alias("n"))
             .groupBy("value", "term", "n_value", "n_term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_distances")))
     own = F.array_contains(_terms(F.col("value")), F.col("term"))  # stands wherever the value does

@@ -294,6 +294,14 @@ def test_patterns_match_plain_search(spark):
         assert [(s.start, s.kind, s.end) for s in r.base] == expected
 
 
+def test_many_matches_in_one_text_are_placed_in_order(spark):
+    text = " ".join(f"é{'x' * (i % 7)} u{i}@x.org" for i in range(1500))  # made-up addresses
+    found = pii.base_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end) for s in found.base] == [m.span() for m in re.finditer(r"u[0-9]+@x\.org", text)]
+    words = [m.start() for m in re.finditer(r"[^\W\d_]{4,}", text)]
+    assert [near.place for near in found.near] == [sum(at < s.start for at in words) for s in found.base]
+
+
 def test_large_subtrees_are_dealt_out_again(spark):
     rng = np.random.default_rng(8)
     hot = np.uint64(0x1234 << 48) ^ (rng.integers(0, 1 << 12, 150, dtype=np.uint64) << np.uint64(40))  # a common prefix
