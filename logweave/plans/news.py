@@ -257,10 +257,10 @@ def write_page_pv_days(log: DataFrame, table_dir: str, days: list[dt.date] | Non
     counts = views.groupBy("cdate", "pageid").agg(F.count(F.lit(1)).alias("pv_count"))
     if days is not None:  # a day's folder is replaced also if the day has no views left
         for day in days:
-            (counts.where(F.col("cdate") == F.lit(day)).drop("cdate").coalesce(1).write.mode("overwrite")
+            (counts.where(F.col("cdate") == F.lit(day)).drop("cdate").hint("rebalance").write.mode("overwrite")
              .parquet(f"{table_dir}/cdate={day}"))
         return
-    (counts.repartition("cdate").write.mode("overwrite")
+    (counts.hint("rebalance", "cdate").write.mode("overwrite")  # splits busy days over tasks
      .option("partitionOverwriteMode", "dynamic").partitionBy("cdate").parquet(table_dir))
 
 
