@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.plans import activity, audience, clicks, events, feeds, news, people, readers, traffic, visits, words
+from logweave.plans import activity, audience, clicks, deliveries, events, feeds, news, people, readers, traffic, visits, words
+from logweave.streaming import alerts
 from logweave.streaming import devices as stream_devices
 from logweave.streaming import events as stream_events
 from logweave.streaming import news as stream_news
@@ -34,6 +35,9 @@ BATCH_JOBS: dict[str, Job] = {
     "reader_sessions": readers.reader_sessions,
     "page_next_steps": readers.page_next_steps,
     "news_site_daily_report": readers.news_site_daily_report,
+    "device_allowance_reached": traffic.device_allowance_reached,
+    "search_trending_daily": clicks.search_trending_daily,
+    "news_topic_health_daily": deliveries.news_topic_health_daily,
     "error_last_actions": activity.error_last_actions,
     "news_views_subtotals": audience.news_views_subtotals,
     "page_visitors_rolling": audience.page_visitors_rolling,
@@ -113,6 +117,9 @@ STREAM_JOBS: dict[str, Job] = {
     "news_message_totals_stream": stream_news.message_totals_stream,
     "news_stream_bounces_live": stream_news.news_stream_bounces_live,
     "news_redeliveries": stream_news.news_redeliveries,
+    "news_views_restated": stream_news.news_views_restated,
+    "visit_flood_blacklist": stream_visits.visit_flood_blacklist,
+    "device_signal_alerts": alerts.device_signal_alerts,
     "device_silences": stream_devices.device_silences,
     "running_word_totals": stream_words.running_word_totals,
     "word_count_change_log": stream_words.word_count_change_log,

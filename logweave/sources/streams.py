@@ -1,10 +1,9 @@
-"""Live stream readers: Kafka topics, TCP sockets and watched folders.
+"""Live stream readers: Kafka topics and watched folders.
 
 Kafka records are decoded to the same columns as the captured topic table
 (``msg_id`` aside), so every news job runs unchanged on a live topic. The
 Kafka connector ships separately from Spark; ``kafka_messages`` needs the
-``spark-sql-kafka`` package on the classpath. Sockets are for demos only:
-they are neither replayable nor fault tolerant.
+``spark-sql-kafka`` package on the classpath.
 """
 
 from __future__ import annotations
