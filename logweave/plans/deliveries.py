@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.layouts import NEWS_MESSAGE
@@ -12,30 +12,33 @@ from logweave.plans.news import NEWS_EVENTS_CTE
 from logweave.tables import read_table
 
 
-def redeliveries(messages: DataFrame, limit_minutes: int = 60) -> DataFrame:
+def redeliveries(messages: DataFrame, limit_minutes: int = 60, fresh: Column | None = None, partitions: int | None = None) -> DataFrame:
     """Every message whose value was delivered in the ``limit_minutes`` before, with the first such delivery.
 
     Messages are ordered by arrival, then id. Each message looks up the first delivery of its
     value at or after its own arrival less the limit, which is itself if it is no redelivery.
     Messages and lookups are sorted together per value and stretch of the limit's length, so a
     value with very many deliveries is spread over tasks, and its deliveries are never paired
-    with one another.
+    with one another. With ``fresh``, a condition on messages, only pairs in which either
+    message meets it are returned. ``partitions`` is the number of tasks that sort.
     """
     limit = limit_minutes * 60_000_000
-    at = F.unix_micros("arrival_ts")
-    known = messages.select("value", at.alias("at"), F.struct(at.alias("at"), "msg_id").alias("found"))
-    known = known.withColumn("stretch", F.floor(F.col("at") / limit))
-    # the first delivery of a stretch answers the lookups of the stretch before that find nothing there
-    ahead = (known.groupBy("value", "stretch").agg(F.min("found").alias("found"))
-             .select("value", F.col("found.at").alias("at"), "found", (F.col("stretch") - 1).alias("stretch")))
-    lookups = messages.select("value", (at - limit).alias("at"), F.struct("msg_id", "arrival_ts").alias("message"))
-    lookups = lookups.withColumn("stretch", F.floor(F.col("at") / limit))
-    backwards = (Window.partitionBy("value", "stretch").orderBy(F.desc("at"), F.col("message").isNotNull(), F.desc("found"))
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (known.unionByName(ahead).unionByName(lookups, allowMissingColumns=True)
-            .withColumn("found", F.last("found", ignorenulls=True).over(backwards))
-            .where(F.col("message").isNotNull() & (F.col("found.msg_id") != F.col("message.msg_id")))
-            .select("message.*", F.col("found.msg_id").alias("first_msg_id"), F.timestamp_micros("found.at").alias("first_arrival_ts")))
+    fresh = F.lit(True) if fresh is None else fresh
+    rows = messages.select("value", "msg_id", F.unix_micros("arrival_ts").alias("at"), fresh.alias("fresh"),
+                           F.explode(F.array(F.lit(False), F.lit(True))).alias("asks"))
+    # a lookup lies one limit, and so one stretch, before its message
+    rows = rows.withColumn("stretch", F.floor(F.col("at") / limit) - F.col("asks").cast("int"))
+    if partitions:
+        rows = rows.repartition(partitions, "value", "stretch")
+    delivery = F.struct("at", "msg_id", "fresh")
+    backwards = Window.partitionBy("value", "stretch").orderBy(F.desc(F.col("at") - F.col("asks").cast("int") * limit), "asks", F.desc("msg_id"))
+    so_far, whole = (backwards.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, Window.unboundedFollowing))
+    inside = F.last(F.when(~F.col("asks"), delivery), ignorenulls=True).over(so_far)
+    after = F.min(F.when(F.col("asks"), delivery)).over(whole)  # the first delivery of the next stretch, if this one has none
+    return (rows.withColumn("found", F.coalesce(inside, after))
+            .where(F.col("asks") & (F.col("found.msg_id") != F.col("msg_id")) & (F.col("fresh") | F.col("found.fresh")))
+            .select("msg_id", F.timestamp_micros("at").alias("arrival_ts"),
+                    F.col("found.msg_id").alias("first_msg_id"), F.timestamp_micros("found.at").alias("first_arrival_ts")))
 
 
 REDELIVERIES_SQL = """

@@ -355,12 +355,13 @@ REDELIVERY_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.Struc
                                   T.StructField("first_msg_id", T.LongType()), T.StructField("first_arrival_ts", T.TimestampType())])
 
 
-def redeliveries_writer(work: str, limit_minutes: int = 60):
+def redeliveries_writer(work: str, limit_minutes: int = 60, task_rows: int = 200_000):
     """foreachBatch: pair the batch's messages with deliveries of the same value, in this batch or before.
 
     Messages are kept in a log by batch. A batch reads back only the arrivals that its own could
-    meet within the limit, and of these only values that it holds. A message that arrived out of
-    order may be an earlier first delivery; the pairs it changes are written again.
+    meet within the limit, and writes only pairs that it takes part in. A message that arrived out
+    of order may be an earlier first delivery; the pairs it changes are written again. A task pairs
+    about ``task_rows`` messages, however many there are.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -369,9 +370,9 @@ def redeliveries_writer(work: str, limit_minutes: int = 60):
         new = log.where(F.col("batch_id") == batch_id)
         oldest, newest = new.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
         reach = F.expr(f"INTERVAL {limit_minutes} MINUTES")
-        near = log.where(F.col("arrival_ts").between(F.lit(oldest) - reach, F.lit(newest) + reach))
-        pairs = redeliveries(near.join(new.select("value").distinct(), "value", "left_semi"), limit_minutes)
-        batch_log(f"{work}/out")(pairs.where(F.col("arrival_ts") >= F.lit(oldest)), batch_id)
+        near = log.where(F.col("arrival_ts").between(F.lit(oldest) - reach, F.lit(newest) + reach) & F.col("value").isNotNull())
+        pairs = redeliveries(near, limit_minutes, F.col("batch_id") == batch_id, 1 + near.count() // task_rows)
+        batch_log(f"{work}/out")(pairs, batch_id)
     return write
 
 

@@ -4,6 +4,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logweave.plans import deliveries, devices, news, visits, words
 from logweave.streaming import alerts
@@ -407,6 +408,15 @@ def test_redeliveries_are_paired_across_restarts(spark, scratch):
     assert found == {0: 20, 10: 0, 21: 11}
 
 
+def test_pairing_takes_more_tasks_for_more_messages(spark, scratch):
+    hourly = [{**row, "arrival_ts": T0 + dt.timedelta(hours=hour)} for hour, row in enumerate(news_rows(0, ["same"] * 100))]
+    batch = spark.createDataFrame(hourly, "msg_id long, topic string, kpartition int, koffset long, arrival_ts timestamp, value string")
+    snews.redeliveries_writer(scratch, task_rows=5)(batch, 0)
+    assert {r.msg_id: r.first_msg_id for r in snews.read_redeliveries(spark, scratch).collect()} == {n: n - 1 for n in range(1, 100)}
+    tasks = spark.read.parquet(f"{scratch}/out").groupBy(F.input_file_name()).count().collect()  # each task writes a file
+    assert len(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions")) and max(r["count"] for r in tasks) < 30
+
+
 def test_upserted_totals_keep_one_row_and_survive_a_failed_batch(spark, scratch):
     write = versioned_upsert(scratch, sev.PREFIX_SCHEMA, ["prefix"])
 
