news_topic_health_daily: parse messages once for their delays, count delays once

Symptom: Most of the job's CPU time went into parsing message texts for the delay percentiles.
Evidence: The plan had the filter on missing delays below the parse, so each text was parsed up to three times, and both sides of the join in exact_percentiles scanned and counted the messages on their own (58 s and 18 s of task time over 1.87 million messages).
Fix: Delays come from the layout's parse(), which keeps filters above the record, and exact_percentiles drops NULL values by the condition its join needs anyway, so both sides share one shuffle.
Effect: at 1 GB of input CPU 1504 -> 514 s, shuffle 1.10 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.91 GB, longest task 88 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7711 -> 1842 s, shuffle 6.41 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 5.44 GB, longest task 198 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1526 -> 474 s, shuffle 1.10 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.91 GB, longest task 93 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,8 +18,9 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict
     length of a stretch; it changes the cost, not the result. NULL values don't count. Keys must
     not be NULL; groups without values give no row.
     """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_stretch", F.floor(F.col("_value") / width)))
+    # NULL values are left out by their stretch, as the join below does it: so both its sides read the same counts, made once
+    counts = (df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_stretch", F.floor(F.col("_value") / width)).where(F.col("_stretch").isNotNull()))
     group = Window.partitionBy(*keys)
     stretches = (counts.groupBy(*keys, "_stretch").agg(F.sum("_n").alias("_n"))
                  .withColumn("_up_to", F.sum("_n").over(group.orderBy("_stretch"))).withColumn("_all", F.sum("_n").over(group)))

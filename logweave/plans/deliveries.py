@@ -66,7 +66,8 @@ def topic_health(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("ts_ms").isNull()).alias("invalid"), (spread - F.count_distinct("koffset")).alias("missing_offsets"))
     first = dated.groupBy("topic", "value").agg(F.min(F.struct("arrival_ts", "msg_id", "kpartition", "arrival_date")).alias("first"))
     first = first.groupBy("topic", "first.kpartition", "first.arrival_date").agg(F.count(F.lit(1)).alias("n_first"))
-    delays = sent.withColumn("delay", F.try_subtract(F.unix_millis("arrival_ts"), "ts_ms"))
+    valid = NEWS_MESSAGE.parse(dated, "value", keep=(*keys, "arrival_ts"))
+    delays = valid.withColumn("delay", F.try_subtract(F.unix_millis("arrival_ts"), "ts_ms"))
     delays = exact_percentiles(delays, keys, "delay", {"delay_p50_ms": 50, "delay_p99_ms": 99}, width=60_000)
     return (totals.join(first, keys, "left").join(delays, keys, "left")
             .select(*keys, "messages", "invalid", (F.col("messages") - F.coalesce("n_first", F.lit(0))).alias("redelivered"),

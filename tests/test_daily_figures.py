@@ -48,3 +48,16 @@ def test_offsets_missing_between_days_are_not_counted(spark):
     messages = spark.createDataFrame(made, "msg_id long, kpartition int, koffset long, arrival_ts timestamp, value string").selectExpr("*", "'news' topic")
     found = {(r.kpartition, r.arrival_date.day): tuple(r[3:]) for r in deliveries.topic_health(messages).collect()}
     assert found == {(0, 1): (2, 1, 0, 2, 40, 40), (0, 2): (1, 0, 1, 0, 3_600_040, 3_600_040), (1, 1): (1, 0, 1, 0, 40, 40)}
+
+
+def test_topic_health_of_messages_without_topic_partition_or_value(spark):
+    at = dt.datetime(2024, 3, 1, 12)
+    value = f"2024-03-01 {int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - 40} 7 1 sport view"
+    endless = f"2024-03-01 {-2 ** 63} 7 1 sport view"  # valid, but its delay is no 64-bit number
+    # made-up messages
+    made = [(1, None, 0, 1, at, value), (2, "news", None, 1, at, value), (3, "news", 0, None, at, None), (4, "news", 0, 4, at, None),
+            (5, "news", 0, 6, at, endless), (6, "news", 1, 1, at, endless), (7, "news", 2, 1, None, value)]
+    messages = spark.createDataFrame(made, "msg_id long, topic string, kpartition int, koffset long, arrival_ts timestamp, value string")
+    found = {tuple(r[:2]): tuple(r[3:]) for r in deliveries.topic_health(messages).collect()}
+    assert found == {(None, 0): (1, 0, 1, 0, None, None), ("news", None): (1, 0, 1, 0, None, None), ("news", 0): (3, 2, 1, 1, None, None),
+                     ("news", 1): (1, 0, 1, 0, None, None), ("news", 2): (1, 0, 1, 0, None, None)}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logweave.plans import clicks, news, people, traffic, words
+from logweave.plans import clicks, deliveries, news, people, traffic, words
 from tests.helpers import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "ArrowAggregatePython", "FlatMapGroupsInPandas")
@@ -54,3 +54,11 @@ def test_global_numbering_moves_only_partition_offsets_to_one_task(spark, root):
 def test_no_python_in_hot_path(spark, root, job):
     text = plan(job(spark, root))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_topic_health_counts_delays_once_and_filters_no_message_by_parsing_it(spark, root):
+    df = deliveries.news_topic_health_daily(spark, root)
+    df.collect()
+    lines = plan(df).partition("Initial Plan")[0].splitlines()
+    assert sum("FileScan parquet" in line for line in lines) == 3 and any("ReusedExchange" in line for line in lines)
+    assert not any("Filter" in line and "split(" in line and "FileScan" not in line for line in lines)
