news_views_subtotals: shuffle readers once for all levels instead of once a level

Symptom: The subtotals shuffled about eight times the bytes that the job read.
Evidence: The grouping sets copied every row of page and reader for each of the four levels before the shuffle: 3.3 million rows and 60 of 80 MB, for 1.19 million log rows.
Fix: Readers' pages are sorted once by date and section, which shows on what levels a page is the reader's first. These firsts are counted per page, and only the pages are rolled up. Anonymous views are spread by page, and a busy reader has one row per date, section and page at most, so no task grows with one reader's views.
Effect: at 1 GB of input CPU 214 -> 180 s, shuffle 0.74 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 596 -> 468 s, shuffle 3.43 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1275 -> 403 MB; with hot keys, at 1 GB of input CPU 185 -> 156 s, shuffle 0.63 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 118 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.session import run_folder
 from logweave.tables import read_table
 
 SKETCH_BITS = 14
-LEVELS = {"page": ["cdate", "section", "pageid"], "section": ["cdate", "section"], "date": ["cdate"], "all": []}
+LEVELS = {"page": 0, "section": 1, "date": 3, "all": 7}  # grouping ids of a rollup by date, section and page
 
 
 def views_subtotals(log: DataFrame) -> DataFrame:
@@ -17,17 +17,27 @@ def views_subtotals(log: DataFrame) -> DataFrame:
 
     ``level`` names the columns a row is grouped by; the others are NULL, while a NULL
     section or page in the log is a group of its own. All anonymous views count as one
-    visitor. Views are counted per reader first, then each level keeps one row per group and
-    reader, so visitors are counted without sets of readers.
+    visitor. Views are counted per page and reader first. Each reader's pages are then put in
+    order of date and section, which shows on what levels a page is the first of its group that
+    the reader saw. These firsts add up to the visitors of every level, without sets of readers.
     """
-    readers = log.where(F.col("action") == "view").groupBy("cdate", "section", "pageid", "userid").agg(F.count("*").alias("views"))
-    sets = [[F.col(name) for name in (*keys, "userid")] for keys in LEVELS.values()]
-    per_reader = (readers.groupingSets(sets, "cdate", "section", "pageid", "userid")
-                  .agg(F.grouping_id("cdate", "section", "pageid", "userid").alias("left_out"), F.sum("views").alias("views")))
-    masks = [sum(2 << place for place, name in enumerate(("pageid", "section", "cdate")) if name not in keys) for keys in LEVELS.values()]
-    level = F.create_map(*[F.lit(item) for pair in zip(masks, LEVELS) for item in pair])[F.col("left_out").cast("int")]
-    return (per_reader.groupBy(level.alias("level"), "cdate", "section", "pageid")
-            .agg(F.sum("views").alias("views"), F.count("*").alias("visitors")))
+    page = ["cdate", "section", "pageid"]
+    readers = log.where(F.col("action") == "view").groupBy(*page, "userid").agg(F.count("*").alias("views"))
+    known = F.col("userid").isNotNull()
+    # anonymous views are one visitor in every group, so they needn't all meet in one task
+    in_order = Window.partitionBy("userid", F.when(~known, F.col("pageid"))).orderBy("cdate", "section")
+    same_date, same_section = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("cdate", "section"))
+    first_in = (F.when(F.row_number().over(in_order) == 1, LEVELS["all"]).when(~same_date, LEVELS["date"])
+                .when(~same_section, LEVELS["section"]).otherwise(LEVELS["page"]))
+    counts = {f"{level}_readers": F.count_if(known & (F.col("first_in") >= left_out)) for level, left_out in LEVELS.items()}
+    pages = (readers.withColumn("first_in", first_in).groupBy(*page)
+             .agg(F.sum("views").alias("views"), F.max((~known).cast("int")).alias("anonymous"), *[count.alias(name) for name, count in counts.items()]))
+    totals = pages.rollup(*page).agg(F.grouping_id().alias("left_out"), F.max("anonymous").alias("anonymous"),
+                                     *[F.sum(name).alias(name) for name in ("views", *counts)])
+    on_level = {level: F.col("left_out") == left_out for level, left_out in LEVELS.items()}
+    level = F.coalesce(*[F.when(here, F.lit(name)) for name, here in on_level.items()])
+    known_readers = F.coalesce(*[F.when(here, F.col(f"{name}_readers")) for name, here in on_level.items()])
+    return totals.select(level.alias("level"), *page, "views", (known_readers + F.col("anonymous")).alias("visitors"))
 
 
 def news_views_subtotals(spark: SparkSession, root: str) -> DataFrame:

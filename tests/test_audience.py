@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ def test_a_null_section_is_no_subtotal(spark):
                      ("section", "a", None): (2, 2), ("date", None, None): (3, 2), ("all", None, None): (3, 2)}
 
 
+def test_subtotals_count_each_reader_once_on_every_level(spark):
+    rng = random.Random(5)
+    pick = {"cdate": [DAY, DAY + dt.timedelta(days=1), None], "section": ["a", "A", "", None], "pageid": [1, 2, 3, None], "userid": [*range(9), None]}
+    rows = [tuple(rng.choice(values) for values in pick.values()) for _ in range(150)]  # made-up views, some of them repeated
+    log = spark.createDataFrame(rows, "cdate date, section string, pageid long, userid long").withColumn("action", F.lit("view"))
+    expected = []
+    for level, size in {"page": 3, "section": 2, "date": 1, "all": 0}.items():
+        for group in {row[:size] for row in rows}:
+            seen = [row[3] for row in rows if row[:size] == group]
+            expected.append((level, *group, *[None] * (3 - size), len(seen), len(set(seen))))
+    assert_same_rows(spark_rows(audience.views_subtotals(log)), expected)
+    assert audience.views_subtotals(log.where("action = 'register'")).collect() == []
+
+
 def test_rolling_visitors_stay_near_the_exact_number(spark):
     # made-up readers: 30,000 a day on page 1, of whom half come back the next day; one reader on page 2
     log = spark.range(90_000).selectExpr("date_add(DATE'2024-03-01', CAST(id DIV 30000 AS INT)) AS cdate", "1L AS pageid",

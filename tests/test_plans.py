@@ -2,7 +2,7 @@
 
 import pytest
 
-from logweave.plans import clicks, deliveries, news, people, traffic, words
+from logweave.plans import audience, clicks, deliveries, news, people, traffic, words
 from tests.helpers import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "ArrowAggregatePython", "FlatMapGroupsInPandas")
@@ -62,3 +62,8 @@ def test_topic_health_counts_delays_once_and_filters_no_message_by_parsing_it(sp
     lines = plan(df).partition("Initial Plan")[0].splitlines()
     assert sum("FileScan parquet" in line for line in lines) == 3 and any("ReusedExchange" in line for line in lines)
     assert not any("Filter" in line and "split(" in line and "FileScan" not in line for line in lines)
+
+
+def test_views_subtotals_copy_pages_but_no_readers(spark, root):
+    copies = [line for line in plan(audience.news_views_subtotals(spark, root)).splitlines() if "Expand" in line]
+    assert copies and not any("userid" in line for line in copies)
